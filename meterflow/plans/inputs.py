@@ -31,3 +31,13 @@ def daily(spark: SparkSession, base: str) -> DataFrame:
 
 def weekly(spark: SparkSession, base: str) -> DataFrame:
     return profile.weekly_totals(daily(spark, base))
+
+
+def holidays(spark: SparkSession, base: str) -> DataFrame:
+    from meterflow.operators.features import holiday_calendar
+    return holiday_calendar(readings(spark, base))
+
+
+def features(spark: SparkSession, base: str) -> DataFrame:
+    from meterflow.operators.features import lag_features
+    return lag_features(daily(spark, base), holidays(spark, base))
