@@ -105,3 +105,67 @@ def autocorrelation(series: DataFrame, keys: Sequence[str], order: str, value: s
             .select(*keys, F.col("lag").cast("int").alias("lag"),
                     F.when(constant, F.lit(None).cast("double"))
                     .otherwise(F.coalesce(F.col("s"), F.lit(0.0)) / F.col("s0")).alias("acf")))
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                bucket: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over this and all earlier rows per key.
+
+    Summed inside each (key, bucket), then shifted by the totals of the key's
+    earlier buckets, taken from a summary with one row per bucket.
+    ``bucket`` must be monotone in ``order``.
+    """
+    keys = list(keys)
+    b = df.withColumn("_bucket", bucket)
+    w = (Window.partitionBy(*keys, "_bucket").orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    b = b.withColumn(name, F.sum(value).over(w))
+    sums = b.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_s"))
+    wb = (Window.partitionBy(*keys).orderBy("_bucket")
+          .rowsBetween(Window.unboundedPreceding, -1))
+    sums = sums.withColumn("_off", F.coalesce(F.sum("_s").over(wb), F.lit(0)))
+    return (b.join(sums.select(*keys, "_bucket", "_off"), [*keys, "_bucket"])
+            .withColumn(name, F.col(name) + F.col("_off"))
+            .drop("_bucket", "_off"))
+
+
+def carry_forward(df: DataFrame, keys: Sequence[str], order: str, value: str,
+                  bucket: Column, name: str) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` at or before each row per key.
+
+    Filled inside each (key, bucket); rows before the first non-null value of
+    their bucket take the last non-null value of the key's earlier buckets.
+    """
+    keys = list(keys)
+    b = df.withColumn("_bucket", bucket)
+    w = (Window.partitionBy(*keys, "_bucket").orderBy(order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    b = b.withColumn(name, F.last(value, ignorenulls=True).over(w))
+    last = (b.where(F.col(value).isNotNull()).groupBy(*keys, "_bucket")
+            .agg(F.max_by(F.col(value), F.col(order)).alias("_v")))
+    wb = (Window.partitionBy(*keys).orderBy("_bucket")
+          .rowsBetween(Window.unboundedPreceding, -1))
+    carry = last.select(*keys, "_bucket", F.last("_v", ignorenulls=True).over(wb).alias("_carry"))
+    return (b.join(carry, [*keys, "_bucket"], "left")
+            .withColumn(name, F.coalesce(F.col(name), F.col("_carry")))
+            .drop("_bucket", "_carry"))
+
+
+def next_value(df: DataFrame, keys: Sequence[str], order: str, value: str,
+               bucket: Column, name: str) -> DataFrame:
+    """Add ``name``: ``value`` of the next row per key in ``order``.
+
+    Inside a bucket this is ``lead``; the last row of a bucket takes the
+    first row of the key's nearest later bucket.
+    """
+    keys = list(keys)
+    b = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(order)
+    b = b.withColumn(name, F.lead(value).over(w))
+    first = (b.groupBy(*keys, "_bucket")
+             .agg(F.min(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))).alias("_first")))
+    wb = Window.partitionBy(*keys).orderBy("_bucket")
+    carry = first.select(*keys, "_bucket", F.lead("_first.v").over(wb).alias("_carry"))
+    return (b.join(carry, [*keys, "_bucket"])
+            .withColumn(name, F.coalesce(F.col(name), F.col("_carry")))
+            .drop("_bucket", "_carry"))

@@ -41,3 +41,8 @@ def holidays(spark: SparkSession, base: str) -> DataFrame:
 def features(spark: SparkSession, base: str) -> DataFrame:
     from meterflow.operators.features import lag_features
     return lag_features(daily(spark, base), holidays(spark, base))
+
+
+def intervals(spark: SparkSession, base: str) -> DataFrame:
+    from meterflow.sources.logs import load_interval_logs
+    return load_interval_logs(read_table(spark, base, "interval_logs"))
