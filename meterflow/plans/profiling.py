@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators import profile
 from meterflow.plans import inputs
-from meterflow.session import read_table
+from meterflow.session import read_table, scratch_dir
 from meterflow.sources import exports as ex
 
 
@@ -109,3 +109,42 @@ def duplicate_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 def reading_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     return profile.approx_reading_quantiles(inputs.readings(spark, base))
+
+
+def profile_job(spark: SparkSession, base: str) -> DataFrame:
+    """The whole profile run: parse the exports once, write the readings and
+    the daily and weekly tables, then every profile table from them.
+
+    Later tables read the written ones, so no step recomputes the parse.
+    Returns one row per table written, with its location and row count.
+    """
+    folder = scratch_dir(spark, "profile")
+    written = {}
+
+    def save(name: str, df: DataFrame) -> DataFrame:
+        path = f"{folder}/{name}"
+        df.write.parquet(path)
+        written[name] = path
+        return spark.read.parquet(path)
+
+    readings = save("readings", inputs.readings(spark, base))
+    ex.rejected_rows(read_table(spark, base, "consumption_exports")).write.parquet(
+        f"{folder}/quarantine")
+    devices = save("devices", inputs.devices(spark, base))
+    weather = save("weather", inputs.weather(spark, base))
+    daily = save("daily_totals", profile.daily_totals(readings))
+    weekly = save("weekly_totals", profile.weekly_totals(daily))
+    save("weekly_usage_profile", profile.weekly_usage_profile(weekly))
+    save("weekday_week_pivot", profile.weekday_week_pivot(readings))
+    save("weekday_box_stats", profile.weekday_box_stats(readings))
+    save("weekly_box_stats", profile.weekly_box_stats(weekly))
+    save("value_histogram", profile.value_histogram(readings))
+    save("series_extent", profile.series_extent(readings))
+    save("reading_cadence", profile.reading_cadence(readings))
+    save("autocorrelation_raw", profile.autocorrelation_raw(readings))
+    save("autocorrelation_weekly", profile.autocorrelation_weekly(weekly))
+    dww = save("daily_with_weather", profile.daily_with_weather(daily, devices, weather))
+    save("weather_correlation", profile.weather_correlation(dww))
+    save("meter_completeness", profile.meter_completeness(daily))
+    counts = [(name, path, spark.read.parquet(path).count()) for name, path in written.items()]
+    return spark.createDataFrame(counts, "table string, path string, rows long")
