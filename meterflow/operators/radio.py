@@ -49,3 +49,33 @@ def link_delivery_report(outcomes: DataFrame) -> DataFrame:
                  F.count_if(F.col("outcome") == "rejected").alias("rejected"),
                  F.count_if(F.col("outcome") == "timeout").alias("timeouts"),
                  F.avg(F.when(F.col("outcome") != "timeout", delay)).alias("mean_delay_s")))
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) for send outcomes
+# and the daily report; the test suite compares the jobs with it.
+SEND_OUTCOMES_SQL = r"""
+WITH s AS (SELECT DISTINCT meter_id, logged_at AS sent_at FROM radio_log WHERE direction = 'tx'),
+r AS (
+  SELECT DISTINCT ON (meter_id, logged_at) meter_id, logged_at AS reply_at, word
+  FROM radio_log WHERE direction = 'rx'),
+m AS (
+  SELECT s.meter_id, s.sent_at, r.reply_at, r.word,
+         row_number() OVER (PARTITION BY s.meter_id, s.sent_at ORDER BY r.reply_at) AS pos
+  FROM s JOIN r ON r.meter_id = s.meter_id AND r.reply_at >= s.sent_at
+               AND r.reply_at < s.sent_at + INTERVAL 20 SECOND)
+SELECT s.meter_id, s.sent_at,
+       CASE WHEN m.reply_at IS NULL THEN 'timeout'
+            WHEN bit_count(m.word & 65535) >= 9 THEN 'accepted' ELSE 'rejected' END AS outcome,
+       m.reply_at, m.word
+FROM s LEFT JOIN m ON m.meter_id = s.meter_id AND m.sent_at = s.sent_at AND m.pos = 1
+"""
+
+LINK_DELIVERY_REPORT_SQL = r"""
+WITH o AS (""" + SEND_OUTCOMES_SQL + r""")
+SELECT meter_id, CAST(timezone('UTC', sent_at) AS DATE) AS day, count(*) AS sends,
+       count(*) FILTER (WHERE outcome = 'accepted') AS accepted,
+       count(*) FILTER (WHERE outcome = 'rejected') AS rejected,
+       count(*) FILTER (WHERE outcome = 'timeout') AS timeouts,
+       avg((epoch_us(reply_at) - epoch_us(sent_at)) / 1e6) FILTER (WHERE outcome <> 'timeout') AS mean_delay_s
+FROM o GROUP BY ALL
+"""

@@ -69,3 +69,55 @@ def device_log_digest(messages: DataFrame) -> DataFrame:
             .agg(F.max(F.col("seq") - F.col("_prev") - 1).alias("max_seq_gap")))
     return (digest.join(gaps, "meter_id", "left")
             .withColumn("max_seq_gap", F.coalesce(F.col("max_seq_gap"), F.lit(0)).cast("long")))
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) stating what the
+# message queries return; the test suite compares the jobs with it.
+LOG_CHANNELS_SQL = r"""
+SELECT meter_id, seq, logged_at, message,
+       CASE WHEN starts_with(message, 'Erro') OR starts_with(message, 'Inf')
+            THEN 'diagnostics' ELSE 'counts' END AS channel,
+       CASE WHEN starts_with(message, 'Erro') THEN 'error'
+            WHEN starts_with(message, 'Inf') THEN 'info' END AS severity,
+       CASE WHEN regexp_matches(message, '^Consumo: *(-?\d+)$')
+            THEN TRY_CAST(regexp_extract(message, '^Consumo: *(-?\d+)$', 1) AS BIGINT)
+       END AS count_value
+FROM device_messages
+"""
+
+RECENT_DEVICE_MESSAGES_SQL = r"""
+WITH c AS (
+  SELECT DISTINCT ON (meter_id, seq) meter_id, seq, message,
+         CASE WHEN starts_with(message, 'Erro') OR starts_with(message, 'Inf')
+              THEN 'diagnostics' ELSE 'counts' END AS channel
+  FROM device_messages),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY meter_id, channel ORDER BY seq DESC) AS newest
+  FROM c)
+SELECT meter_id, channel,
+       CAST(row_number() OVER (PARTITION BY meter_id, channel ORDER BY seq) AS INTEGER) AS rank,
+       seq, message
+FROM r WHERE newest <= 200
+"""
+
+DEVICE_LOG_DIGEST_SQL = r"""
+WITH c AS (
+  SELECT DISTINCT ON (meter_id, seq) meter_id, seq, message, logged_at,
+         CASE WHEN starts_with(message, 'Erro') THEN 'error'
+              WHEN starts_with(message, 'Inf') THEN 'info' END AS severity
+  FROM device_messages),
+gaps AS (
+  SELECT meter_id, max(gap) AS max_gap FROM (
+    SELECT meter_id, seq - lag(seq) OVER (PARTITION BY meter_id ORDER BY seq) - 1 AS gap FROM c)
+  GROUP BY meter_id),
+agg AS (
+  SELECT meter_id, count(*) AS messages,
+         count(*) FILTER (WHERE severity = 'error') AS errors,
+         count(*) FILTER (WHERE severity = 'info') AS infos,
+         count(*) FILTER (WHERE severity IS NULL) AS counts,
+         min(logged_at) AS first_at, max(logged_at) AS last_at,
+         arg_max(message, seq) FILTER (WHERE severity = 'error') AS last_error
+  FROM c GROUP BY meter_id)
+SELECT agg.*, CAST(coalesce(gaps.max_gap, 0) AS BIGINT) AS max_seq_gap
+FROM agg LEFT JOIN gaps USING (meter_id)
+"""

@@ -172,3 +172,32 @@ def packet_sd_reconciliation(readings: DataFrame, intervals: DataFrame) -> DataF
              .when(F.array_contains("_counts", F.col("card_pulses")), "match")
              .otherwise("mismatch"))
     return both.select("meter_id", "local_ts", "radio_pulses", "card_pulses", state.alias("state"))
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) for the packet
+# checks; the test suite compares packet_status with it.
+PACKET_STATUS_SQL = r"""
+WITH p AS (SELECT *, string_split(payload, ' ') AS tok FROM radio_packets),
+q AS (
+  SELECT *, len(tok) AS n_tok,
+         TRY_CAST(tok[3] AS INTEGER) AS n, TRY_CAST(tok[4] AS INTEGER) AS step,
+         regexp_matches(tok[1], '^\d{4}/\d{2}/\d{2}$')
+           AND regexp_matches(tok[2], '^\d{2}:\d{2}:\d{2}$')
+           AND try_strptime(tok[1] || ' ' || tok[2], '%Y/%m/%d %H:%M:%S') IS NOT NULL AS time_ok,
+         len(tok) >= 5
+           AND list_bool_and(list_transform(tok[3:], lambda x: regexp_matches(x, '^-?\d+$'))) AS ints_ok
+  FROM p),
+s AS (
+  SELECT *,
+         CASE WHEN rssi <= -150 THEN 'weak_signal'
+              WHEN NOT regexp_matches(payload, '^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}') THEN 'bad_header'
+              WHEN NOT coalesce(time_ok AND ints_ok AND n >= 1 AND step >= 1 AND n_tok = n + 5, false)
+                THEN 'malformed'
+              WHEN NOT coalesce(list_sum(list_transform(tok[5:4 + n], lambda x: TRY_CAST(x AS BIGINT)))
+                                = TRY_CAST(tok[n_tok] AS BIGINT), false) THEN 'bad_checksum'
+              ELSE 'ok' END AS status
+  FROM q)
+SELECT received_at, gateway_id, meter_id, rssi, payload, status,
+       CASE WHEN status = 'ok' THEN n END AS n_values
+FROM s
+"""
