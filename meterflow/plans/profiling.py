@@ -15,15 +15,24 @@ from meterflow.sources import exports as ex
 
 
 def consumption_readings(spark: SparkSession, base: str) -> DataFrame:
-    return inputs.readings(spark, base)
+    """Write the readings table and the quarantine; return the readings."""
+    out, bad = scratch_dir(spark, "readings"), scratch_dir(spark, "export-quarantine")
+    ex.write_readings(read_table(spark, base, "consumption_exports"), out, bad)
+    return spark.read.parquet(out)
 
 
 def weather_days(spark: SparkSession, base: str) -> DataFrame:
-    return inputs.weather(spark, base)
+    """Write the weather table; return it."""
+    out = scratch_dir(spark, "weather")
+    inputs.weather(spark, base).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def device_table(spark: SparkSession, base: str) -> DataFrame:
-    return inputs.devices(spark, base)
+    """Write the device table (no credentials are ever parsed); return it."""
+    out = scratch_dir(spark, "devices")
+    inputs.devices(spark, base).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def daily_consumption(spark: SparkSession, base: str) -> DataFrame:
