@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from meterflow.functions import calendar as cal
 from meterflow.functions.series import autocorrelation, previous_value
@@ -25,16 +25,22 @@ APPROX_PROBS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 def daily_totals(readings: DataFrame) -> DataFrame:
     """Every day from each meter's first to last reading; empty days are 0.
 
-    ``n_obs`` counts the readings, so a true zero differs from a gap.  The
-    grid is one row per meter-day, bounded by the calendar, not the data.
+    ``n_obs`` counts the readings, so a true zero differs from a gap.  Each
+    day with readings expands to itself plus the empty days before the next
+    day with readings, so the raw readings are scanned once and no join is
+    needed.  The window runs over one row per meter-day, bounded by the
+    calendar, not the data.
     """
     per_day = (readings.groupBy("meter_id", F.to_date("ts").alias("day"))
                .agg(F.sum("value").alias("value"), F.count(F.lit(1)).alias("n_obs")))
-    grid = (per_day.groupBy("meter_id").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-            .select("meter_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("day")))
-    return (grid.join(per_day, ["meter_id", "day"], "left")
-            .select("meter_id", "day", F.coalesce("value", F.lit(0.0)).alias("value"),
-                    F.coalesce("n_obs", F.lit(0)).cast("long").alias("n_obs")))
+    nxt = F.lead("day").over(Window.partitionBy("meter_id").orderBy("day"))
+    per_day = per_day.withColumn("_last", F.coalesce(F.date_sub(nxt, 1), F.col("day")))
+    filled = per_day.select("meter_id", F.col("day").alias("_d"), "value", "n_obs",
+                            F.explode(F.sequence(F.col("day"), F.col("_last"))).alias("day"))
+    own = F.col("day") == F.col("_d")
+    return filled.select("meter_id", "day",
+                         F.when(own, F.col("value")).otherwise(F.lit(0.0)).alias("value"),
+                         F.when(own, F.col("n_obs")).otherwise(F.lit(0)).cast("long").alias("n_obs"))
 
 
 def weekly_totals(daily: DataFrame) -> DataFrame:
