@@ -77,7 +77,8 @@ def weekday_week_pivot(readings: DataFrame) -> DataFrame:
 def weekday_box_stats(readings: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """Box-plot statistics of readings per meter and weekday (1 = Monday)."""
     v = readings.select("meter_id", cal.iso_weekday(F.col("ts")).cast("int").alias("group"), "value")
-    return box_stats(v, ["meter_id", "group"], "value", approx_accuracy)
+    return box_stats(v, ["meter_id", "group"], "value", approx_accuracy,
+                     distributed=approx_accuracy is None)
 
 
 def weekly_box_stats(weekly: DataFrame) -> DataFrame:
