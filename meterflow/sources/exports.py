@@ -76,8 +76,8 @@ def load_consumption_exports(exports: DataFrame, strict: bool = False) -> DataFr
 def write_readings(exports: DataFrame, out_path: str, quarantine_path: str,
                    strict: bool = False) -> None:
     """Write the readings table and the quarantine of rejected rows."""
-    load_consumption_exports(exports, strict).write.mode("overwrite").parquet(out_path)
-    rejected_rows(exports).write.mode("overwrite").parquet(quarantine_path)
+    load_consumption_exports(exports, strict).write.parquet(out_path)
+    rejected_rows(exports).write.parquet(quarantine_path)
 
 
 def series_points(exports: DataFrame) -> DataFrame:
