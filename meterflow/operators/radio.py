@@ -51,7 +51,7 @@ def link_delivery_report(outcomes: DataFrame) -> DataFrame:
                  F.avg(F.when(F.col("outcome") != "timeout", delay)).alias("mean_delay_s")))
 
 
-# Reference SQL (DuckDB dialect, tables as views by name) for send outcomes
+# Plain SQL (DuckDB dialect, tables as views by name) for send outcomes
 # and the daily report; the test suite compares the jobs with it.
 SEND_OUTCOMES_SQL = r"""
 WITH s AS (SELECT DISTINCT meter_id, logged_at AS sent_at FROM radio_log WHERE direction = 'tx'),

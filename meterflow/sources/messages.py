@@ -71,7 +71,7 @@ def device_log_digest(messages: DataFrame) -> DataFrame:
             .withColumn("max_seq_gap", F.coalesce(F.col("max_seq_gap"), F.lit(0)).cast("long")))
 
 
-# Reference SQL (DuckDB dialect, tables as views by name) stating what the
+# Plain SQL (DuckDB dialect, tables as views by name) stating what the
 # message queries return; the test suite compares the jobs with it.
 LOG_CHANNELS_SQL = r"""
 SELECT meter_id, seq, logged_at, message,

@@ -174,7 +174,7 @@ def packet_sd_reconciliation(readings: DataFrame, intervals: DataFrame) -> DataF
     return both.select("meter_id", "local_ts", "radio_pulses", "card_pulses", state.alias("state"))
 
 
-# Reference SQL (DuckDB dialect, tables as views by name) for the packet
+# Plain SQL (DuckDB dialect, tables as views by name) for the packet
 # checks; the test suite compares packet_status with it.
 PACKET_STATUS_SQL = r"""
 WITH p AS (SELECT *, string_split(payload, ' ') AS tok FROM radio_packets),
