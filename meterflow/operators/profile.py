@@ -244,3 +244,28 @@ def approx_reading_quantiles(readings: DataFrame, probs=None, accuracy: int = 10
             .agg(F.percentile_approx("value", arr, accuracy).alias("q"), F.count(F.lit(1)).alias("n"))
             .select("meter_id", "n", F.inline(F.arrays_zip(arr.alias("p"), F.col("q").alias("value"))))
             .select("meter_id", "p", "value", "n"))
+
+
+# Plain SQL (DuckDB dialect, tables as views by name) for the gap-free daily
+# totals and the series extent, on top of the clean readings statement.
+def _readings_sql() -> str:
+    from meterflow.sources.exports import LOAD_CONSUMPTION_EXPORTS_SQL
+    return LOAD_CONSUMPTION_EXPORTS_SQL
+
+
+DAILY_TOTALS_SQL = r"""
+WITH r AS (""" + _readings_sql() + r"""),
+d AS (SELECT meter_id, CAST(ts AS DATE) AS day, sum(value) AS value, count(*) AS n_obs
+      FROM r GROUP BY ALL),
+b AS (SELECT meter_id, min(day) AS lo, max(day) AS hi FROM d GROUP BY meter_id),
+g AS (SELECT meter_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM b)
+SELECT g.meter_id, g.day, coalesce(d.value, 0.0) AS value, coalesce(d.n_obs, 0) AS n_obs
+FROM g LEFT JOIN d USING (meter_id, day)
+"""
+
+SERIES_EXTENT_SQL = r"""
+WITH r AS (""" + _readings_sql() + r""")
+SELECT meter_id, CAST(min(ts) AS DATE) AS first_day, CAST(max(ts) AS DATE) AS last_day,
+       list_sort(list_distinct(list(CAST(year(ts) AS INTEGER)))) AS years
+FROM r GROUP BY meter_id
+"""

@@ -99,3 +99,18 @@ def export_duplicate_conflicts(exports: DataFrame) -> DataFrame:
             .where(F.col("n_rows") >= 2)
             .select("meter_id", "ts", "n_rows", "n_values", "n_files",
                     "min_value", "max_value", F.col("best.value").alias("kept_value")))
+
+
+# Plain SQL (DuckDB dialect, tables as views by name) stating the clean
+# readings; the test suite compares load_consumption_exports with it.
+LOAD_CONSUMPTION_EXPORTS_SQL = r"""
+WITH p AS (
+  SELECT meter_id, export_id, line_no,
+         coalesce(try_strptime(trim(date_text), '%d/%m/%Y %H:%M:%S'),
+                  try_strptime(trim(date_text), '%d/%m/%Y')) AS ts,
+         TRY_CAST(replace(trim(value_text), ',', '.') AS DOUBLE) AS v
+  FROM consumption_exports)
+SELECT meter_id, ts, arg_max(v, (export_id, line_no)) AS value
+FROM p WHERE ts IS NOT NULL AND v IS NOT NULL AND isfinite(v)
+GROUP BY meter_id, ts
+"""
