@@ -65,3 +65,22 @@ def test_send_outcomes_window_is_half_open(spark):
     rep = R.link_delivery_report(R.send_outcomes(log)).collect()[0]
     assert (rep.sends, rep.accepted, rep.rejected, rep.timeouts) == (3, 1, 1, 1)
     assert abs(rep.mean_delay_s - 3.0) < 1e-9
+
+
+def test_reconciliation_states_within_the_radio_range(spark):
+    lt = lambda m: dt.datetime(2024, 11, 4, 10, 0) + dt.timedelta(minutes=m)
+    radio = spark.createDataFrame(
+        [("A", lt(0), 5), ("A", lt(0), 3), ("A", lt(15), 2), ("A", lt(30), 4), ("A", lt(60), 1),
+         ("B", lt(0), 1)],
+        "meter_id string, local_ts timestamp_ntz, pulses long")
+    card = spark.createDataFrame(
+        [("A", lt(-15), lt(-15), 9), ("A", lt(0), lt(0), 3), ("A", lt(15), lt(15), 7),
+         ("A", lt(45), lt(45), 6), ("A", lt(60), lt(60), 8), ("A", lt(60), lt(120), 1),
+         ("A", lt(75), lt(75), 2), ("C", lt(0), lt(0), 1)],
+        "meter_id string, local_ts timestamp_ntz, ts timestamp_ntz, pulses long")
+    card = card.withColumn("ts", card.ts.cast("timestamp"))
+    got = sorted((r.meter_id, r.local_ts, r.radio_pulses, r.card_pulses, r.state)
+                 for r in PK.packet_sd_reconciliation(radio, card).collect())
+    assert got == [("A", lt(0), 3, 3, "match"), ("A", lt(15), 2, 7, "mismatch"),
+                   ("A", lt(30), 4, None, "radio_only"), ("A", lt(45), None, 6, "card_only"),
+                   ("A", lt(60), 1, 1, "match")]
