@@ -26,8 +26,10 @@ def parse_export_rows(exports: DataFrame) -> DataFrame:
     """
     d = F.trim(F.col("date_text"))
     v = F.trim(F.col("value_text"))
-    ts = F.coalesce(F.try_to_timestamp(d, F.lit(DATE_TIME_PATTERN)),
-                    F.try_to_timestamp(d, F.lit(DATE_PATTERN))).cast("timestamp_ntz")
+    # a text with a space can only match the date-time pattern, one without
+    # only the date pattern, so each row is parsed once
+    ts = F.when(d.contains(" "), F.try_to_timestamp(d, F.lit(DATE_TIME_PATTERN))) \
+        .otherwise(F.try_to_timestamp(d, F.lit(DATE_PATTERN))).cast("timestamp_ntz")
     num = F.regexp_replace(v, ",", ".").try_cast("double")
     finite = num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
     return (exports
