@@ -201,3 +201,26 @@ SELECT received_at, gateway_id, meter_id, rssi, payload, status,
        CASE WHEN status = 'ok' THEN n END AS n_values
 FROM s
 """
+
+# Plain SQL (DuckDB dialect) for the delivered readings, on top of the packet
+# checks; in a repeated local hour the earlier instant is taken.
+LOAD_PACKETS_SQL = r"""
+WITH s AS (""" + PACKET_STATUS_SQL + r"""),
+v AS (
+  SELECT meter_id, received_at,
+         strptime(split_part(payload, ' ', 1) || ' ' || split_part(payload, ' ', 2),
+                  '%Y/%m/%d %H:%M:%S')
+           + to_minutes(CAST((i - 1) * CAST(split_part(payload, ' ', 4) AS INTEGER) AS BIGINT))
+           AS local_ts,
+         CAST(string_split(payload, ' ')[4 + i] AS BIGINT) AS pulses
+  FROM s, range(1, 61) t(i)
+  WHERE status = 'ok' AND i <= n_values),
+d AS (SELECT meter_id, local_ts, pulses, min(received_at) AS first_received FROM v GROUP BY ALL),
+z AS (SELECT *, timezone('Europe/Lisbon', local_ts) AS _t FROM d)
+SELECT meter_id, local_ts, pulses,
+       CASE WHEN timezone('Europe/Lisbon', _t - INTERVAL 1 HOUR) = local_ts
+            THEN _t - INTERVAL 1 HOUR ELSE _t END AS ts,
+       first_received,
+       count(*) OVER (PARTITION BY meter_id, local_ts) > 1 AS conflict
+FROM z
+"""
