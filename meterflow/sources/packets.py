@@ -202,12 +202,13 @@ SELECT received_at, gateway_id, meter_id, rssi, payload, status,
 FROM s
 """
 
-# Plain SQL (DuckDB dialect) for the delivered readings, on top of the packet
-# checks; in a repeated local hour the earlier instant is taken.
-LOAD_PACKETS_SQL = r"""
+# Plain SQL (DuckDB dialect) for packet values and delivered readings, on
+# top of the packet checks; in a repeated local hour the earlier instant is
+# taken.
+PACKET_VALUES_SQL = r"""
 WITH s AS (""" + PACKET_STATUS_SQL + r"""),
 v AS (
-  SELECT meter_id, received_at,
+  SELECT meter_id, received_at, gateway_id, CAST(i - 1 AS INTEGER) AS pos,
          strptime(split_part(payload, ' ', 1) || ' ' || split_part(payload, ' ', 2),
                   '%Y/%m/%d %H:%M:%S')
            + to_minutes(CAST((i - 1) * CAST(split_part(payload, ' ', 4) AS INTEGER) AS BIGINT))
@@ -215,12 +216,30 @@ v AS (
          CAST(string_split(payload, ' ')[4 + i] AS BIGINT) AS pulses
   FROM s, range(1, 61) t(i)
   WHERE status = 'ok' AND i <= n_values),
-d AS (SELECT meter_id, local_ts, pulses, min(received_at) AS first_received FROM v GROUP BY ALL),
-z AS (SELECT *, timezone('Europe/Lisbon', local_ts) AS _t FROM d)
-SELECT meter_id, local_ts, pulses,
+z AS (SELECT *, timezone('Europe/Lisbon', local_ts) AS _t FROM v)
+SELECT meter_id, received_at, gateway_id, pos, local_ts,
        CASE WHEN timezone('Europe/Lisbon', _t - INTERVAL 1 HOUR) = local_ts
             THEN _t - INTERVAL 1 HOUR ELSE _t END AS ts,
-       first_received,
-       count(*) OVER (PARTITION BY meter_id, local_ts) > 1 AS conflict
+       pulses
 FROM z
 """
+
+LOAD_PACKETS_SQL = r"""
+WITH v AS (""" + PACKET_VALUES_SQL + r"""),
+d AS (SELECT meter_id, local_ts, pulses, min(ts) AS ts, min(received_at) AS first_received
+      FROM v GROUP BY meter_id, local_ts, pulses)
+SELECT meter_id, local_ts, pulses, ts, first_received,
+       count(*) OVER (PARTITION BY meter_id, local_ts) > 1 AS conflict
+FROM d
+"""
+
+UNDELIVERED_READINGS_SQL = r"""
+WITH v AS (""" + PACKET_VALUES_SQL + r"""),
+delivered AS (
+  SELECT meter_id, local_ts, pulses FROM v GROUP BY ALL
+  HAVING min(received_at) < TIMESTAMPTZ '2024-10-01 00:00:00+00'),
+incoming AS (
+  SELECT meter_id, local_ts, pulses, min(received_at) AS first_received
+  FROM v WHERE received_at >= TIMESTAMPTZ '2024-10-01 00:00:00+00' GROUP BY ALL)
+SELECT i.* FROM incoming i ANTI JOIN delivered d USING (meter_id, local_ts, pulses)
+"""
