@@ -269,3 +269,10 @@ SELECT meter_id, CAST(min(ts) AS DATE) AS first_day, CAST(max(ts) AS DATE) AS la
        list_sort(list_distinct(list(CAST(year(ts) AS INTEGER)))) AS years
 FROM r GROUP BY meter_id
 """
+
+WEEKLY_TOTALS_SQL = r"""
+WITH d AS (""" + DAILY_TOTALS_SQL + r""")
+SELECT meter_id, CAST(day + (7 - isodow(day)) * INTERVAL 1 DAY AS DATE) AS week_end,
+       sum(value) AS value, CAST(sum(n_obs) AS BIGINT) AS n_obs
+FROM d GROUP BY ALL
+"""
