@@ -7,11 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.sizes import if_small
 from meterflow.session import scratch_dir
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Benchmark shingles are broadcast up to this many (16 bytes each), else shuffled.
-BROADCAST_ROWS = 1_000_000
 
 
 def item_words(text: Column) -> Column:
@@ -39,44 +38,28 @@ def _windows(benchmark: DataFrame, window: int, shingle: int) -> DataFrame:
                     F.least(F.size("words"), F.lit(shingle)).alias("k"), "items"))
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
-                  shingle: int = 5) -> DataFrame:
-    """Count each document's words that lie in a passage of a benchmark item.
-
-    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``;
-    other columns are ignored.  A passage is ``window`` consecutive words of an
-    item, or a whole item that is shorter.
+def _key() -> list[Column]:
+    """What tells texts apart: two hashes, 96 bits together."""
+    return [F.xxhash64("text").alias("key"), F.crc32("text").alias("check")]
 
-    Windows are sets of short shingles with places.  Shingles are ordered by how
-    often they occur in all documents.  A document can only hold a window if it
-    holds the window's rarest shingle, so that alone is joined; its place gives
-    where the window would begin, and windows that reach over either end of the
-    text are dropped.  What remains is verified shingle by shingle.
 
-    Returns one row per input row: ``doc_id``, ``n_words``, ``n_hit``, and
-    ``items``, the sorted ids (as strings) of items with a window in the text.
-    Null texts and those without words have none.  Equal texts share one search,
-    so repeated rows or ids do no harm; items without words match nothing.
-    """
+def _marks(docs: DataFrame, benchmark: DataFrame, window: int, shingle: int) -> DataFrame:
+    """``n_words``, ``n_hit`` and ``items`` of every text that holds a benchmark passage."""
     spark = docs.sparkSession
     folder = scratch_dir(spark, "contamination")
     _windows(benchmark, window, shingle).write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
     kinds = [r.k for r in windows.select("k").distinct().collect()]  # from 1 to shingle
-    key = [F.xxhash64("text").alias("key"), F.crc32("text").alias("check")]
     if not kinds:
-        return docs.select("doc_id", F.size(item_words(F.col("text"))).cast("long").alias("n_words"),
-                           F.lit(0).cast("long").alias("n_hit"),
-                           F.array().cast("array<string>").alias("items"))
+        return spark.createDataFrame([], "key long, check long, n_words int, n_hit long, "
+                                         "items array<string>")
     parts = reduce(DataFrame.unionByName, [
         windows.where(F.col("k") == k).select("window", "size", "k",
                                               F.posexplode(_shingles("words", k)).alias("at", "part"))
         for k in kinds])
-    known = parts.select("part").distinct()
-    if known.count() <= BROADCAST_ROWS:
-        known = F.broadcast(known)
+    known = if_small(parts.select("part").distinct())
 
-    text = docs.select(*key, item_words(F.col("text")).alias("words"))
+    text = docs.select(*_key(), item_words(F.col("text")).alias("words"))
     found = reduce(DataFrame.unionByName, [
         text.where(F.size("words") >= k)
         .select("key", "check", F.size("words").alias("n_words"),
@@ -96,23 +79,58 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     held = (likely.join(parts.select("window", "at", "part"), "window")
             .withColumn("place", F.col("start") + F.col("at"))
             .join(found.select("key", "check", "place", "part"), ["key", "check", "place", "part"])
-            .groupBy("key", "check", "window", "size", "k", "start").agg(F.count("*").alias("n"))
+            .groupBy("key", "check", "n_words", "window", "size", "k", "start").agg(F.count("*").alias("n"))
             .where("n = size - k + 1"))
-    held.select("key", "check", "window", "size", "start").write.parquet(f"{folder}/held")
+    held.select("key", "check", "n_words", "window", "size", "start").write.parquet(f"{folder}/held")
     held = spark.read.parquet(f"{folder}/held")
 
-    hit = (held.select("key", "check", F.explode(F.expr("sequence(start, start + size - 1)")).alias("w"))
-           .distinct().groupBy("key", "check").agg(F.count("*").alias("n_hit")))
+    hit = (held.select("key", "check", "n_words",
+                       F.explode(F.expr("sequence(start, start + size - 1)")).alias("w"))
+           .distinct().groupBy("key", "check", "n_words").agg(F.count("*").alias("n_hit")))
     items = (held.select("key", "check", "window").distinct()
              .join(windows.select("window", F.explode("items").alias("item")), "window")
              .groupBy("key", "check").agg(F.sort_array(F.collect_set("item")).alias("items")))
-    marks = hit.join(items, ["key", "check"])
-    return (docs.select("doc_id", *key, F.size(item_words(F.col("text"))).cast("long").alias("n_words"))
+    return hit.join(items, ["key", "check"])
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
+                  shingle: int = 5) -> DataFrame:
+    """Count each document's words that lie in a passage of a benchmark item.
+
+    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``;
+    other columns are ignored.  A passage is ``window`` consecutive words of an
+    item, or a whole item that is shorter.
+
+    Windows are sets of short shingles with places.  Shingles are ordered by how
+    often they occur in all documents.  A document can only hold a window if it
+    holds the window's rarest shingle, so that alone is joined; its place gives
+    where the window would begin, and windows that reach over either end of the
+    text are dropped.  What remains is verified shingle by shingle.
+
+    Returns one row per input row: ``doc_id``, ``n_words``, ``n_hit``, and
+    ``items``, the sorted ids (as strings) of items with a window in the text.
+    Null texts and those without words have none.  Equal texts share one search,
+    so repeated rows or ids do no harm; items without words match nothing.
+    """
+    marks = _marks(docs, benchmark, window, shingle).drop("n_words")
+    return (docs.select("doc_id", *_key(),
+                        F.size(item_words(F.col("text"))).cast("long").alias("n_words"))
             .join(marks, ["key", "check"], "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13,
+                      shingle: int = 5) -> DataFrame:
+    """The rows of ``docs`` that aren't contaminated, with all their columns."""
+    marks = _marks(docs, benchmark, window, shingle).where(
+        is_contaminated(F.col("n_words"), F.col("n_hit")))
+    bad = if_small(marks.select("key", "check")).alias("bad")
+    own = docs.alias("own")
+    key, check = F.xxhash64("own.text"), F.crc32("own.text")
+    return own.join(bad, (key == F.col("bad.key")) & (check == F.col("bad.check")), "left_anti")
+
+
 def is_contaminated(n_words: Column, n_hit: Column) -> Column:
     """Whether at least one word in twenty lies in a benchmark passage."""
     return (n_hit > 0) & (20 * n_hit >= n_words)

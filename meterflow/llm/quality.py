@@ -71,8 +71,9 @@ def _share_of_upper(text: Column, words: Column) -> Column:
     return F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")) / F.greatest(word_chars(words), F.lit(1))
 
 
-def _stuttered(text: Column, words: Column) -> Column:
-    return F.size(F.filter(words, lambda x, i: x.eqNullSafe(F.get(words, i - 1)))) / F.size(words)
+def _stuttered(words: Column) -> Column:
+    """Words equal to the one before."""
+    return F.size(F.filter(words, lambda x, i: x.eqNullSafe(F.get(words, i - 1))))
 
 
 #: What the shape of a text says; none needs the two basic rules below.
@@ -80,7 +81,7 @@ SHAPE_RULES = (
     Rule("symbols", lambda text, words: 10 * symbols(text) > F.size(words)),
     Rule("shouting", lambda text, words: _share_of_upper(text, words) > 0.5),
     Rule("same_lines", lambda text, words: 2 * duplicate_lines(text) > F.size(F.split(text, "\n"))),
-    Rule("stutter", lambda text, words: _stuttered(text, words) > 0.4),
+    Rule("stutter", lambda text, words: 10 * _stuttered(words) > 4 * F.size(words)),
     Rule("long_words", lambda text, words: word_chars(words) > 12 * F.size(words)),
 )
 BASIC_RULES = (

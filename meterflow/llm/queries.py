@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import decontaminate, packing, quality, secret_scan, sharding, simhash
+from meterflow.llm import classifier, decontaminate, lm_scores, packing, quality, secret_scan, sharding, simhash
 from meterflow.llm import token_counts, token_files
 from meterflow.session import read_table, scratch_dir
 
@@ -74,6 +74,19 @@ def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.count_by_section(read_table(spark, folder, "documents"), tokenizer_file())
 
 
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Chances of good quality and of toxicity for every document, and whether to keep it."""
+    return classifier.classify(read_table(spark, folder, "documents"),
+                               read_table(spark, folder, "labels"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; one in seven is held out from training."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return lm_scores.score_documents(docs.withColumn("held_out", held_out), tokenizer_file())
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats passages of benchmark items."""
     marks = decontaminate.contamination(read_table(spark, folder, "documents"),

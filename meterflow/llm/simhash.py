@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm import textbytes as tb
 from meterflow.llm.components import connected_components
+from meterflow.llm.sizes import if_small
 from meterflow.session import scratch_dir
 
 #: Fingerprints drawn to place the vantage points; all are searched.
@@ -234,3 +235,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
     named = points.groupBy("component").agg(F.min("least").alias("component_id"))
     groups = points.join(named, "component").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """One row of each near-duplicate group, that with the smallest ``doc_id``, with all columns.
+
+    Rows that share that id are copies as well, and one of them stays.  Rows
+    without an id can't be chosen by it, so they all stay.
+    """
+    groups = near_duplicates(docs, shingle, max_bits).where("doc_id is not null")
+    others = if_small(groups.where("doc_id <> component_id").select("doc_id").distinct())
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    twice = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if twice.isEmpty():
+        return kept
+    twice = if_small(twice)
+    return kept.join(twice, "doc_id", "left_anti").select(docs.columns).unionByName(
+        kept.join(twice, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))

@@ -17,7 +17,8 @@ import pyarrow as pa
 
 from meterflow.llm import textbytes as tb
 
-_SLOTS = 1 << 22
+#: Different stretches kept at a time.
+_ROOM = 1 << 21
 _encoders: dict[str, "SubwordEncoder"] = {}
 
 #: Last byte, and the byte before it, of the white space outside ASCII:
@@ -64,9 +65,9 @@ class SubwordEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.keys = np.zeros(_SLOTS, np.uint64)
-        self.place = np.zeros(_SLOTS, np.int64)
-        self.count = np.zeros(_SLOTS, np.int32)
+        self.table = tb.HashTable(_ROOM)
+        self.place = np.zeros(len(self.table.keys), np.int64)
+        self.count = np.zeros(len(self.table.keys), np.int32)
         self.pool = np.zeros(1 << 20, self.kind)
         self.used = self.held = 0
 
@@ -80,7 +81,7 @@ class SubwordEncoder:
         if not len(starts):
             return np.zeros(0, self.kind), np.zeros(len(bounds), np.int64)
         ids, sizes = [], []
-        step = _SLOTS // 4  # so many new stretches always find room
+        step = _ROOM  # so many new stretches always find room
         for i in range(0, len(starts), step):
             s, e = starts[i:i + step], ends[i:i + step]
             slot = self._slots(data, s, e)
@@ -107,49 +108,29 @@ class SubwordEncoder:
     def _slots(self, data, starts, ends) -> np.ndarray:
         """Where each stretch stands in the table, after encoding those it lacked."""
         keys = tb.hashes(data, starts, ends)
-        slot, found = self._find(keys)
+        slot, found = self.table.find(keys)
         if not found.all():
             lacking = np.flatnonzero(~found)
             fresh, first = np.unique(keys[lacking], return_index=True)
-            if self.held + len(fresh) > _SLOTS * 0.6:
+            if self.held + len(fresh) > _ROOM:
                 self._clear()
                 fresh, first = np.unique(keys, return_index=True)
                 lacking = np.arange(len(keys))
             at = lacking[first]
             self._add(fresh, *self._merge(data, starts[at], ends[at]))
-            slot, found = self._find(keys)
+            slot, found = self.table.find(keys)
         return slot
 
-    def _find(self, keys):
-        shift = np.uint64(64 - _SLOTS.bit_length() + 1)
-        slot = (keys >> shift).astype(np.int64)
-        found = self.keys[slot] == keys
-        open_ = np.flatnonzero(~found & (self.keys[slot] != 0))
-        while len(open_):
-            slot[open_] = (slot[open_] + 1) & (_SLOTS - 1)
-            there = self.keys[slot[open_]]
-            found[open_] = there == keys[open_]
-            open_ = open_[(there != 0) & (there != keys[open_])]
-        return slot, found
-
     def _add(self, keys, ids, sizes) -> None:
         if self.used + len(ids) > len(self.pool):
             self.pool = np.concatenate([self.pool, np.zeros(max(len(self.pool), len(ids)),
                                                             self.kind)])
         self.pool[self.used:self.used + len(ids)] = ids
-        place = self.used + np.cumsum(sizes) - sizes
+        slot = self.table.add(keys)
+        self.place[slot] = self.used + np.cumsum(sizes) - sizes
+        self.count[slot] = sizes
         self.used += len(ids)
         self.held += len(keys)
-        left = np.arange(len(keys))
-        slot = self._find(keys)[0]
-        while len(left):
-            free = self.keys[slot[left]] == 0
-            self.keys[slot[left[free]]] = keys[left[free]]
-            won = self.keys[slot[left]] == keys[left]
-            self.place[slot[left[won]]] = place[left[won]]
-            self.count[slot[left[won]]] = sizes[left[won]]
-            left = left[~won]
-            slot[left] = (slot[left] + 1) & (_SLOTS - 1)
 
     def _merge(self, data, starts, ends) -> tuple[np.ndarray, np.ndarray]:
         """Ids of new stretches, end to end, and how many each has."""

@@ -80,11 +80,15 @@ def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return np.maximum(out, np.uint64(1))
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of all runs of bytes that aren't ASCII white space, never across texts."""
+def words(data: np.ndarray, bounds: np.ndarray,
+          black: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all runs of ``black`` bytes, never across texts.
+
+    Without ``black``, these are the bytes that aren't ASCII white space.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    black = ~is_space(data)
+    black = ~is_space(data) if black is None else black
     fresh = np.zeros(len(data), bool)
     fresh[bounds[:-1][bounds[:-1] < len(data)]] = True
     begins = black.copy()
@@ -104,3 +108,36 @@ def row_ranges(texts: pa.Array, most: int = 1 << 22) -> list[tuple[int, int]]:
             held = 0
         held += size
     return list(zip(cuts, [*cuts[1:], len(sizes)])) if len(sizes) else []
+
+
+class HashTable:
+    """A fixed-size table of non-zero 64-bit keys, looked up many at a time."""
+
+    def __init__(self, room: int):
+        """``room`` is the largest number of keys that it must hold."""
+        self.bits = max(8, (2 * room).bit_length())
+        self.keys = np.zeros(1 << self.bits, np.uint64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot of each key, and whether the key is there; else the slot is free."""
+        slot = (keys >> np.uint64(64 - self.bits)).astype(np.int64)
+        there = self.keys[slot]
+        found = there == keys
+        left = np.flatnonzero(~found & (there != 0))
+        while len(left):
+            slot[left] = (slot[left] + 1) & (len(self.keys) - 1)
+            there = self.keys[slot[left]]
+            found[left] = there == keys[left]
+            left = left[(there != 0) & (there != keys[left])]
+        return slot, found
+
+    def add(self, keys: np.ndarray) -> np.ndarray:
+        """Add different new keys; returns their slots."""
+        slot = self.find(keys)[0]
+        left = np.arange(len(keys))
+        while len(left):
+            free = left[self.keys[slot[left]] == 0]
+            self.keys[slot[free]] = keys[free]
+            left = left[self.keys[slot[left]] != keys[left]]
+            slot[left] = (slot[left] + 1) & (len(self.keys) - 1)
+        return slot
