@@ -51,7 +51,7 @@ def _gather(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
                 pairs.append(row[inner] << 32 | row[inner + 1])
                 yield _windows(row, last, random, block)
                 held += len(data)
-                if held > 1 << 24:
+                if held > 1 << 23:
                     yield from (_counts("word", words), _counts("pair", pairs))
                     words, pairs, held = [], [], 0
         if words:

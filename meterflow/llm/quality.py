@@ -41,13 +41,15 @@ def duplicate_lines(text: Column) -> Column:
 def repeated_words(words: Column, window: int = 5) -> Column:
     """Words that lie in a run of ``window`` words which the text has twice or more.
 
-    Runs are compared by 64-bit hashes: sorted with their places, equal ones
+    Runs are compared by 64-bit hashes.  Most texts have no equal ones, which a
+    hash set shows; else they are sorted with their places, so that equal ones
     stand side by side.
     """
     ahead = lambda h, i: F.xxhash64(*(F.get(h, i + k) for k in range(window)))
-    runs = lambda h: F.sort_array(F.transform(
-        F.slice(h, 1, F.greatest(F.size(h) - (window - 1), F.lit(0))),
-        lambda _, i: F.struct(ahead(h, i).alias("run"), i.alias("at"))))
+    runs = lambda h: F.transform(F.slice(h, 1, F.greatest(F.size(h) - (window - 1), F.lit(0))),
+                                 lambda _, i: ahead(h, i))
+    placed = lambda k: F.sort_array(F.transform(
+        k, lambda x, i: F.struct(x.alias("run"), i.alias("at"))))
     twice = lambda r: F.sort_array(F.transform(
         F.filter(r, lambda x, i: x["run"].eqNullSafe(F.get(r, i - 1)["run"])
                  | x["run"].eqNullSafe(F.get(r, i + 1)["run"])), lambda x: x["at"]))
@@ -56,7 +58,9 @@ def repeated_words(words: Column, window: int = 5) -> Column:
                                             F.coalesce(F.get(s, i + 1) - x, F.lit(window)))),
         F.lit(0).cast("long"), lambda a, x: a + x)
     hashed = F.transform(words, lambda x: F.xxhash64(x))
-    return _bind(hashed, lambda h: _bind(runs(h), lambda r: _bind(twice(r), covered)))
+    count = lambda k: F.when(F.size(F.array_distinct(k)) == F.size(k), F.lit(0).cast("long")).otherwise(
+        _bind(placed(k), lambda r: _bind(twice(r), covered)))
+    return _bind(hashed, lambda h: _bind(runs(h), count))
 
 
 @dataclass(frozen=True)
@@ -96,7 +100,8 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = 1000)
     Both are measured on up to ``sample_rows`` documents.  The order decides only
     how much work the cascade saves, never which documents pass.
     """
-    sample = docs.select("text", "words").limit(sample_rows).persist()
+    text = F.coalesce("text", F.lit("")).alias("text")
+    sample = docs.select(text, words_of(text).alias("words")).limit(sample_rows).persist()
     total = max(1, sample.count())
     gain = {}
     for rule in rules:
@@ -111,13 +116,18 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = BASIC_RULES + SHAPE_RULES,
           sample_rows: int = 1000) -> DataFrame:
     """Add ``kept`` to ``docs``: whether no rule rejects the whole text.
 
-    ``docs`` needs ``text``; other columns stay, but one called ``kept`` or
-    ``words`` is replaced, the latter by the text's words.  A null text counts as
-    empty.  A rule is only evaluated where all before it have passed.
+    ``docs`` needs ``text``; other columns stay, but one called ``kept`` is
+    replaced.  A null text counts as empty.  A rule is only evaluated where all
+    before it have passed.  The verdict is one expression that splits a text
+    once, also where Spark moves it into a filter.
     """
-    docs = docs.drop("kept", "words").withColumn("words", words_of(F.col("text")))
-    verdict = F.lit(True)
-    for rule in reversed(order_rules(docs, rules, sample_rows)):
-        fails = F.coalesce(rule.fails(F.col("text"), F.col("words")), F.lit(False))
-        verdict = F.when(fails, False).otherwise(verdict)
-    return docs.withColumn("kept", verdict)
+    docs, text = docs.drop("kept"), F.coalesce("text", F.lit(""))
+    ordered = order_rules(docs, rules, sample_rows)
+
+    def verdict(words: Column) -> Column:
+        passed = F.lit(True)
+        for rule in reversed(ordered):
+            passed = F.when(rule.fails(text, words), False).otherwise(passed)
+        return passed
+
+    return docs.withColumn("kept", _bind(words_of(text), verdict))

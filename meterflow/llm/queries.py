@@ -20,7 +20,7 @@ def tokenizer_file() -> str:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document, and whether it passes all quality rules."""
     docs = quality.judge(read_table(spark, folder, "documents").select("doc_id", "text"),
-                         quality.SHAPE_RULES)
+                         quality.SHAPE_RULES).withColumn("words", quality.words_of(F.col("text")))
     text, words = F.col("text"), F.col("words")
     measured = docs.select(
         "doc_id", F.size(words).cast("long").alias("n_words"),

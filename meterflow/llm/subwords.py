@@ -18,7 +18,7 @@ import pyarrow as pa
 from meterflow.llm import textbytes as tb
 
 #: Different stretches kept at a time.
-_ROOM = 1 << 21
+_ROOM = 3 << 19
 _encoders: dict[str, "SubwordEncoder"] = {}
 
 #: Last byte, and the byte before it, of the white space outside ASCII:
@@ -66,7 +66,7 @@ class SubwordEncoder:
 
     def _clear(self) -> None:
         self.table = tb.HashTable(_ROOM)
-        self.place = np.zeros(len(self.table.keys), np.int64)
+        self.place = np.zeros(len(self.table.keys), np.int32)
         self.count = np.zeros(len(self.table.keys), np.int32)
         self.pool = np.zeros(1 << 20, self.kind)
         self.used = self.held = 0
@@ -86,7 +86,7 @@ class SubwordEncoder:
             s, e = starts[i:i + step], ends[i:i + step]
             slot = self._slots(data, s, e)
             sizes.append(self.count[slot].astype(np.int64))
-            ids.append(self.pool[tb.runs(self.place[slot], sizes[-1])])
+            ids.append(self.pool[tb.runs(self.place[slot].astype(np.int64), sizes[-1])])
         before = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
         return np.concatenate(ids), before[np.searchsorted(starts, bounds)]
 

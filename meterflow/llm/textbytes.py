@@ -115,7 +115,7 @@ class HashTable:
 
     def __init__(self, room: int):
         """``room`` is the largest number of keys that it must hold."""
-        self.bits = max(8, (2 * room).bit_length())
+        self.bits = max(8, (2 * room - 1).bit_length())
         self.keys = np.zeros(1 << self.bits, np.uint64)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
