@@ -8,8 +8,6 @@ Inputs are clean readings ``(meter_id, ts, value)`` as produced by
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window, functions as F
 
 from meterflow.functions import calendar as cal
@@ -151,10 +149,8 @@ def reading_cadence(readings: DataFrame) -> DataFrame:
 
 def year_slice(readings: DataFrame, year: int = 2023) -> DataFrame:
     """Readings with ts in the given calendar year."""
-    lo = dt.datetime(year, 1, 1)
-    hi = dt.datetime(year + 1, 1, 1)
-    return readings.where((F.col("ts") >= F.lit(lo).cast("timestamp_ntz"))
-                          & (F.col("ts") < F.lit(hi).cast("timestamp_ntz")))
+    first = lambda y: F.lit(f"{y:04d}-01-01 00:00:00").cast("timestamp_ntz")
+    return readings.where((F.col("ts") >= first(year)) & (F.col("ts") < first(year + 1)))
 
 
 def autocorrelation_raw(readings: DataFrame, max_lag: int = RAW_ACF_LAGS) -> DataFrame:
@@ -208,16 +204,15 @@ def site_weather_sensitivity(site_daily: DataFrame, weather: DataFrame) -> DataF
     """Correlation of each site and utility's daily use with the weather."""
     j = (site_daily.where(F.col("site_id").isNotNull())
          .join(weather.withColumn("_w", F.lit(1)), ["site_id", "day"], "left"))
-    n_t, r_t, sxx_t, sxy_t = pearson("temp_max", "value")
+    _, r_t, sxx_t, sxy_t = pearson("temp_max", "value")
     _, r_n, _, _ = pearson("temp_min", "value")
     _, r_p, _, _ = pearson("precip", "value")
-    slope = F.when(F.col("_n") >= 2, F.when(F.col("_sxx") > 0, F.col("_sxy") / F.col("_sxx")))
+    slope = F.when(F.col("r_temp_max").isNotNull(), F.col("_sxy") / F.col("_sxx"))
     return (j.groupBy("site_id", "utility")
             .agg(F.count("_w").alias("n_days"), r_t.alias("r_temp_max"), r_n.alias("r_temp_min"),
-                 r_p.alias("r_precip"), n_t.alias("_n"), sxx_t.alias("_sxx"), sxy_t.alias("_sxy"),
-                 F.min("value").alias("_vmin"), F.max("value").alias("_vmax"))
+                 r_p.alias("r_precip"), sxx_t.alias("_sxx"), sxy_t.alias("_sxy"))
             .select("site_id", "utility", "n_days", "r_temp_max", "r_temp_min", "r_precip",
-                    F.when(F.col("_vmin") != F.col("_vmax"), slope).alias("slope_temp_max")))
+                    slope.alias("slope_temp_max")))
 
 
 def meter_completeness(daily: DataFrame) -> DataFrame:

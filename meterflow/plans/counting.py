@@ -16,7 +16,7 @@ from meterflow.plans import inputs
 from meterflow.session import read_table, scratch_dir
 from meterflow.sources import logs as L
 
-RESUME_CUT = dt.datetime(2024, 10, 15, 0, 0, 0)
+RESUME_CUT = dt.datetime(2024, 10, 15, tzinfo=dt.timezone.utc)
 
 
 def _written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:

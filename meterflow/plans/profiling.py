@@ -44,7 +44,10 @@ def weekly_consumption(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weekly_profile(spark: SparkSession, base: str) -> DataFrame:
-    return profile.weekly_usage_profile(inputs.weekly(spark, base))
+    """Write the profile table and return it."""
+    out = scratch_dir(spark, "weekly-profile")
+    profile.weekly_usage_profile(inputs.weekly(spark, base)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def weekday_week_grid(spark: SparkSession, base: str) -> DataFrame:

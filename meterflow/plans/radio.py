@@ -12,7 +12,7 @@ from meterflow.plans import inputs
 from meterflow.session import read_table, scratch_dir
 from meterflow.sources import packets as PK
 
-DELIVERY_CUT = dt.datetime(2024, 10, 1, 0, 0, 0)
+DELIVERY_CUT = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
 
 
 def _packets(spark: SparkSession, base: str) -> DataFrame:

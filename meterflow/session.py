@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,17 +39,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
-    The location comes from ``spark.checkpoint.dir`` as set on the session
-    (or the context's checkpoint directory).  Only a local session without
-    one gets its own temporary folder; on a cluster the setting is required,
-    since a machine-local folder is not shared by the executors.  A
-    run-unique suffix keeps concurrent and repeated runs apart.
+    The location comes from ``spark.checkpoint.dir`` as set on the session, or
+    the context's checkpoint directory.  Without either it lies in the
+    warehouse, which all executors share as well.  A run-unique suffix keeps
+    concurrent and repeated runs apart.
     """
-    sc = spark.sparkContext
-    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not base and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        base = sc.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
+    base = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch")
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"

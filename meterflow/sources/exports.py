@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, functions as F
 # Day-first date patterns: with a time of day first, then a bare date.
 DATE_TIME_PATTERN = "d/M/yyyy H:m:s"
 DATE_PATTERN = "d/M/yyyy"
+# Spark's parsers take more: three-digit days, and numbers that end in f or d.
+DATE_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}( \d{1,2}:\d{2}:\d{2})?$"
+NUMBER_SHAPE = r"^[+-]?(\d+([.,]\d*)?|[.,]\d+)([eE][+-]?\d+)?$"
 
 
 class BadDatesError(ValueError):
@@ -25,7 +28,9 @@ def parse_export_rows(exports: DataFrame) -> DataFrame:
     ``reason`` is null for accepted rows, else ``bad_date`` or ``bad_value``.
     """
     d = F.trim(F.col("date_text"))
+    d = F.when(d.rlike(DATE_SHAPE), d)
     v = F.trim(F.col("value_text"))
+    v = F.when(v.rlike(NUMBER_SHAPE), v)
     # a text with a space can only match the date-time pattern, one without
     # only the date pattern, so each row is parsed once
     ts = F.when(d.contains(" "), F.try_to_timestamp(d, F.lit(DATE_TIME_PATTERN))) \

@@ -17,6 +17,8 @@ WEAK_RSSI = -150
 HEADER = r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}"
 INTEGER = r"^-?\d+$"
 # Checks in the order they are applied; the first that fails names the status.
+#: About 190,000 years, within the range of timestamps.
+MOST_MINUTES = 100_000_000_000
 STATUSES = ["weak_signal", "bad_header", "malformed", "bad_checksum", "ok"]
 
 
@@ -41,9 +43,9 @@ def packet_status(packets: DataFrame) -> DataFrame:
     n = F.get(tok, 2).try_cast("int")
     step = F.get(tok, 3).try_cast("int")
     well_formed = (_header_time(tok).isNotNull() & all_ints & (n >= 1) & (step >= 1)
-                   & (size == n + 5))
+                   & (size - 5 == n))
     values = F.transform(F.slice(tok, 5, F.greatest(n, F.lit(1))), lambda x: x.try_cast("bigint"))
-    total = F.aggregate(values, F.lit(0).cast("bigint"), lambda a, x: a + x)
+    total = F.aggregate(values, F.lit(0).cast("bigint"), lambda a, x: F.try_add(a, x))
     last = F.element_at(tok, -1).try_cast("bigint")
     status = (F.when(F.col("rssi") <= WEAK_RSSI, "weak_signal")
               .when(~F.coalesce(F.col("payload").rlike(HEADER), F.lit(False)), "bad_header")
@@ -69,8 +71,10 @@ def packet_values(packets: DataFrame) -> DataFrame:
     exploded = ok.select("meter_id", "received_at", "gateway_id",
                          _header_time(tok).alias("_start"), step.alias("_step"),
                          F.posexplode(values).alias("pos", "_v"))
-    local = F.col("_start") + F.make_dt_interval(
-        F.lit(0), F.lit(0), (F.col("pos") * F.col("_step")).cast("int"), F.lit(0))
+    minutes = F.col("pos").cast("bigint") * F.col("_step")
+    # an absurd step gives a far date, or none where dates end
+    local = F.when(minutes < MOST_MINUTES, F.col("_start") + F.make_dt_interval(
+        F.floor(minutes / 1440).cast("int"), F.lit(0), (minutes % 1440).cast("int"), F.lit(0)))
     return (exploded.withColumn("local_ts", local)
             .select("meter_id", "received_at", "gateway_id", F.col("pos").cast("int").alias("pos"),
                     "local_ts", lt.earlier_instant(F.col("local_ts")).alias("ts"),
@@ -214,8 +218,7 @@ v AS (
            + to_minutes(CAST((i - 1) * CAST(split_part(payload, ' ', 4) AS INTEGER) AS BIGINT))
            AS local_ts,
          CAST(string_split(payload, ' ')[4 + i] AS BIGINT) AS pulses
-  FROM s, range(1, 61) t(i)
-  WHERE status = 'ok' AND i <= n_values),
+  FROM (SELECT *, unnest(range(1, n_values + 1)) AS i FROM s WHERE status = 'ok')),
 z AS (SELECT *, timezone('Europe/Lisbon', local_ts) AS _t FROM v)
 SELECT meter_id, received_at, gateway_id, pos, local_ts,
        CASE WHEN timezone('Europe/Lisbon', _t - INTERVAL 1 HOUR) = local_ts
