@@ -44,7 +44,7 @@ def _gather(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
                 words += [tb.hashes(data, *tb.words(data, bounds)),
                           np.full(j - i, END, np.uint64)]
                 ids, at = coder.encode_bytes(data, bounds)
-                row = np.insert(ids.astype(np.int64), np.append(at[:-1], at), end_id)
+                row = np.insert(ids.astype(np.int64), np.append(at[:-1], at[1:]), end_id)
                 # A text reads: end, its ids, end; the step between two texts isn't one.
                 last = np.cumsum(np.diff(at) + 2) - 1
                 inner = np.delete(np.arange(len(row) - 1), last[:-1])
