@@ -79,3 +79,16 @@ SELECT meter_id, CAST(timezone('UTC', sent_at) AS DATE) AS day, count(*) AS send
        avg((epoch_us(reply_at) - epoch_us(sent_at)) / 1e6) FILTER (WHERE outcome <> 'timeout') AS mean_delay_s
 FROM o GROUP BY ALL
 """
+
+
+def complete_interval_history(card: DataFrame, radio: DataFrame) -> DataFrame:
+    """Every SD-card interval, and radio readings for local times that the card lacks.
+
+    Of several counts heard for one time the first received counts, then the
+    smallest.
+    """
+    first = F.min(F.struct("first_received", "pulses", "ts")).alias("first")
+    heard = (radio.groupBy("meter_id", "local_ts").agg(first)
+             .join(card, ["meter_id", "local_ts"], "left_anti")
+             .select("meter_id", "first.ts", "local_ts", "first.pulses", F.lit("radio").alias("source")))
+    return card.select("meter_id", "ts", "local_ts", "pulses", F.lit("card").alias("source")).unionByName(heard)

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators import profile
-from meterflow.session import read_table
+from meterflow.session import read_table, scratch_dir
 from meterflow.sources.exports import load_consumption_exports
 from meterflow.sources.settings import load_meter_settings
 from meterflow.sources.weather import load_weather_responses
@@ -17,6 +17,13 @@ def readings(spark: SparkSession, base: str) -> DataFrame:
     return load_consumption_exports(read_table(spark, base, "consumption_exports"))
 
 
+def written_readings(spark: SparkSession, base: str) -> DataFrame:
+    """The readings written once, for jobs that go over them several times."""
+    path = scratch_dir(spark, "readings")
+    readings(spark, base).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def devices(spark: SparkSession, base: str) -> DataFrame:
     return load_meter_settings(read_table(spark, base, "meter_settings"))
 
@@ -39,8 +46,12 @@ def holidays(spark: SparkSession, base: str) -> DataFrame:
 
 
 def features(spark: SparkSession, base: str) -> DataFrame:
-    from meterflow.operators.features import lag_features
-    return lag_features(daily(spark, base), holidays(spark, base))
+    """Features of daily totals, which are written once as they are read several times."""
+    from meterflow.operators.features import holiday_calendar, lag_features
+    path = scratch_dir(spark, "daily")
+    daily(spark, base).write.parquet(path)
+    days = spark.read.parquet(path)
+    return lag_features(days, holiday_calendar(days.where("n_obs > 0").select(days.day.alias("ts"))))
 
 
 def intervals(spark: SparkSession, base: str) -> DataFrame:

@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators import profile
+from meterflow.operators.dynamics import seasonal_decomposition, stationarity_report
+from meterflow.operators.gaps import reading_gap_periods
 from meterflow.plans import inputs
 from meterflow.session import read_table, scratch_dir
+from meterflow.sources import export_files as files_src
 from meterflow.sources import exports as ex
 
 
@@ -55,7 +58,7 @@ def weekday_week_grid(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weekday_boxes(spark: SparkSession, base: str) -> DataFrame:
-    return profile.weekday_box_stats(inputs.readings(spark, base))
+    return profile.weekday_box_stats(inputs.written_readings(spark, base))
 
 
 def weekday_boxes_approx(spark: SparkSession, base: str) -> DataFrame:
@@ -67,7 +70,7 @@ def weekly_boxes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reading_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return profile.value_histogram(inputs.readings(spark, base))
+    return profile.value_histogram(inputs.written_readings(spark, base))
 
 
 def extent(spark: SparkSession, base: str) -> DataFrame:
@@ -79,7 +82,7 @@ def plotted_points(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cadence(spark: SparkSession, base: str) -> DataFrame:
-    return profile.reading_cadence(inputs.readings(spark, base))
+    return profile.reading_cadence(inputs.written_readings(spark, base))
 
 
 def readings_of_2023(spark: SparkSession, base: str) -> DataFrame:
@@ -87,7 +90,7 @@ def readings_of_2023(spark: SparkSession, base: str) -> DataFrame:
 
 
 def raw_autocorrelation(spark: SparkSession, base: str) -> DataFrame:
-    return profile.autocorrelation_raw(inputs.readings(spark, base))
+    return profile.autocorrelation_raw(inputs.written_readings(spark, base))
 
 
 def weekly_autocorrelation(spark: SparkSession, base: str) -> DataFrame:
@@ -160,3 +163,28 @@ def profile_job(spark: SparkSession, base: str) -> DataFrame:
     save("meter_completeness", profile.meter_completeness(daily))
     counts = [(name, path, spark.read.parquet(path).count()) for name, path in written.items()]
     return spark.createDataFrame(counts, "table string, path string, rows long")
+
+
+def imported_files(spark: SparkSession, base: str) -> DataFrame:
+    """Import whole export files: write the readings, the rejected lines and a report per file."""
+    folder = scratch_dir(spark, "import")
+    files = read_table(spark, base, "export_files")
+    files_src.parse_export_files(files).write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
+    lines.where("reason is not null").select("path", "line_no", "reason", "line").write.parquet(
+        f"{folder}/quarantine")
+    files_src.file_report(files, lines).write.parquet(f"{folder}/report")
+    files_src.readings_of_files(lines).write.parquet(f"{folder}/readings")
+    return spark.read.parquet(f"{folder}/readings")
+
+
+def gap_periods(spark: SparkSession, base: str) -> DataFrame:
+    return reading_gap_periods(inputs.written_readings(spark, base))
+
+
+def decomposed_days(spark: SparkSession, base: str) -> DataFrame:
+    return seasonal_decomposition(inputs.daily(spark, base))
+
+
+def stationarity(spark: SparkSession, base: str) -> DataFrame:
+    return stationarity_report(inputs.daily(spark, base))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow.operators import radio as R
 from meterflow.plans import inputs
 from meterflow.session import read_table, scratch_dir
+from meterflow.sources import logs as L
 from meterflow.sources import packets as PK
 
 DELIVERY_CUT = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
@@ -56,3 +57,14 @@ def outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 def delivery_report(spark: SparkSession, base: str) -> DataFrame:
     return R.link_delivery_report(outcomes(spark, base))
+
+
+def interval_history(spark: SparkSession, base: str) -> DataFrame:
+    """Write one history from SD cards and radio, and what either channel rejects."""
+    folder = scratch_dir(spark, "interval-history")
+    logs = read_table(spark, base, "interval_logs")
+    L.write_interval_logs(logs, f"{folder}/card", f"{folder}/bad-lines")
+    PK.append_delivered(_packets(spark, base), f"{folder}/radio", f"{folder}/rejected-packets")
+    R.complete_interval_history(spark.read.parquet(f"{folder}/card"), spark.read.parquet(f"{folder}/radio")
+                                ).write.parquet(f"{folder}/history")
+    return spark.read.parquet(f"{folder}/history")
