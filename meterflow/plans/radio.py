@@ -35,7 +35,7 @@ def delivered(spark: SparkSession, base: str) -> DataFrame:
     """Batch delivery into a fresh delivered table; returns the table."""
     path = scratch_dir(spark, "delivered")
     PK.append_delivered(_packets(spark, base), path, scratch_dir(spark, "packet-quarantine"))
-    return spark.read.parquet(path)
+    return PK.with_conflicts(spark.read.parquet(path))
 
 
 def undelivered(spark: SparkSession, base: str, cut: dt.datetime = DELIVERY_CUT) -> DataFrame:

@@ -88,14 +88,19 @@ def distinct_readings(values: DataFrame) -> DataFrame:
 
 
 def load_packets(packets: DataFrame) -> DataFrame:
-    """Delivered readings: one per (meter, local time, count).
+    """Delivered readings: one per (meter, local time, count)."""
+    return with_conflicts(distinct_readings(packet_values(packets)))
 
-    ``conflict`` marks local times with more than one count; the window is
-    over one meter and time, so it holds only the few counts seen for it.
+
+def with_conflicts(readings: DataFrame) -> DataFrame:
+    """Mark local times with more than one count.
+
+    It takes the whole delivered table, as the counts may come in separate runs.
+    The window is over one meter and time, so it holds only the few counts seen
+    for it.
     """
-    r = distinct_readings(packet_values(packets))
     w = Window.partitionBy("meter_id", "local_ts")
-    return (r.withColumn("conflict", F.count(F.lit(1)).over(w) > 1)
+    return (readings.withColumn("conflict", F.count(F.lit(1)).over(w) > 1)
             .select("meter_id", "local_ts", "pulses", "ts", "first_received", "conflict"))
 
 
@@ -110,10 +115,10 @@ def append_delivered(packets: DataFrame, delivered_path: str, quarantine_path: s
     """Quarantine rejected packets and append only new readings.
 
     ``delivered`` is the table as stored before this run (None when empty).
-    Returns the readings appended.
+    Returns the readings appended; ``with_conflicts`` marks those of the table.
     """
     rejected_packets(packets).write.mode("append").parquet(quarantine_path)
-    readings = load_packets(packets)
+    readings = distinct_readings(packet_values(packets))
     fresh = readings if delivered is None else new_readings(readings, delivered)
     fresh.write.mode("append").parquet(delivered_path)
     return fresh

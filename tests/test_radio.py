@@ -84,3 +84,14 @@ def test_reconciliation_states_within_the_radio_range(spark):
     assert got == [("A", lt(0), 3, 3, "match"), ("A", lt(15), 2, 7, "mismatch"),
                    ("A", lt(30), 4, None, "radio_only"), ("A", lt(45), None, 6, "card_only"),
                    ("A", lt(60), 1, 1, "match")]
+
+
+def test_counts_of_separate_runs_conflict(spark, tmp_path):
+    schema = "received_at timestamp, gateway_id string, meter_id string, rssi int, payload string"
+    table, bad = f"{tmp_path}/delivered", f"{tmp_path}/rejected"
+    for run, count in enumerate((4, 5, 5)):
+        heard = spark.createDataFrame([(dt.datetime(2024, 11, 4, 12 + run), "g1", "A", -90,
+                                        f"2024/11/04 10:00:00 1 15 {count} {count}")], schema)
+        PK.append_delivered(heard, table, bad, spark.read.parquet(table) if run else None)
+    got = PK.with_conflicts(spark.read.parquet(table)).collect()
+    assert sorted((r.pulses, r.conflict) for r in got) == [(4, True), (5, True)]
