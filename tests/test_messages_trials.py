@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from meterflow.operators import trials as T
+from meterflow.plans import search
 from meterflow.sources import messages as M
 
 MSCHEMA = "meter_id string, seq long, message string, logged_at timestamp"
@@ -60,3 +61,12 @@ def test_best_trials_and_leaderboard_example(spark):
     board = [(r.rank, r.feature_set) for r in
              T.trial_leaderboard(T.best_trials(_history(spark, rows))).orderBy("rank").collect()]
     assert board == [(1, 2), (2, 1), (3, 3)]
+
+
+def test_export_keeps_every_trial_of_the_appended_history(spark, data_dir):
+    base = f"{data_dir}/odd"
+    history = spark.read.parquet(f"{base}/trial_history.parquet")
+    key = ["study_id", "feature_set", "trial", "status"]
+    got = search.exported(spark, base)
+    assert got.select(key).exceptAll(history.select(key)).isEmpty()
+    assert got.count() == history.count()
