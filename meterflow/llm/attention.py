@@ -4,20 +4,23 @@ Each position attends to the ids before it and mixes a fixed number of
 distributions over the vocabulary.  Two of these come from the whole training
 corpus: how often an id occurs at all, which gives every id a probability, and
 how often it follows the last id.  The others are learned with the weights.
+
+Copies of a model learn from parts of the corpus at the same time; their means
+make the next one.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 from meterflow.llm import textbytes as tb
 
-#: Positions scored by a window; as many before them are only looked at.
-BLOCK = 8
-_CAUSAL = np.where(np.arange(2 * BLOCK) <= BLOCK + np.arange(BLOCK)[:, None], 0, -1e9).astype("f4")
-_BACK = np.clip(BLOCK + np.arange(BLOCK)[:, None] - np.arange(2 * BLOCK), 0, 2 * BLOCK - 1)
+#: Positions scored by a window, and how many ids before them it looks at.
+BLOCK, CONTEXT = 8, 8
+#: Bound of each query and key weight, so that no exponential overflows.
+_MOST = np.float32(2.6)
 
 
 class Pairs:
@@ -27,7 +30,7 @@ class Pairs:
         self.table = tb.HashTable(len(n))
         self.n = np.zeros(len(self.table.keys), "f4")
         self.n[self.table.add(self._key(first, then))] = n
-        self.total = np.bincount(first, weights=n, minlength=size).astype("f4")
+        self.total = np.bincount(first, weights=n, minlength=size)
 
     @staticmethod
     def _key(first, then):
@@ -36,15 +39,18 @@ class Pairs:
 
     def share(self, first: np.ndarray, then: np.ndarray, left_out: int = 0) -> np.ndarray:
         """The share of ``then`` after ``first``; ``left_out`` of its occurrences don't count."""
-        slot, found = self.table.find(self._key(first.ravel(), then.ravel()))
-        n = np.where(found, self.n[slot], 0) - np.float32(left_out)
-        total = self.total[first.ravel()] - np.float32(left_out)
-        return (np.maximum(n, 0) / np.maximum(total, 1)).reshape(first.shape)
+        slot, found = self.table.find(self._key(first, then))
+        n = np.where(found, self.n[slot], 0) - left_out
+        return (np.maximum(n, 0) / np.maximum(self.total[first] - left_out, 1)).astype("f4")
 
 
 @dataclass
 class Model:
-    """Tables with a row for each known id, then one for unknown ids and one for padding."""
+    """Tables with a row for each known id, then one for unknown ids and one for padding.
+
+    The last column of ``query``, ``key`` and ``value`` is fixed: it keeps padding
+    from being seen and adds up the attention of each position.
+    """
 
     row: np.ndarray  #: row of each id
     query: np.ndarray
@@ -52,68 +58,164 @@ class Model:
     value: np.ndarray
     own: np.ndarray
     near: np.ndarray  #: weight of each distance
-    mix: np.ndarray  #: the distributions, a column for each; the second is that of ``pairs``
-    pairs: Pairs
-
-    def chances(self, last: np.ndarray, target: np.ndarray, left_out: int = 0) -> np.ndarray:
-        """The probability of each ``target`` row in every distribution."""
-        mix = self.mix.take(target, 0)
-        mix[..., 1] = self.pairs.share(last, target, left_out)
-        return mix
-
-    def weigh(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Attention over windows of 2 * BLOCK rows, and the mixture it gives for each position."""
-        score = self.query.take(rows[:, BLOCK:], 0) @ self.key.take(rows, 0).transpose(0, 2, 1)
-        score += self.near[_BACK] + _CAUSAL
-        if (rows[:, 0] == len(self.key) - 1).any():  # padding stands before a text
-            score -= (rows == len(self.key) - 1)[:, None] * np.float32(1e9)
-        np.exp(np.minimum(score, 60, out=score), out=score)
-        score /= score.sum(-1, keepdims=True)
-        share = score @ self.value.take(rows, 0)
-        share += self.own.take(rows[:, BLOCK:], 0)
+    mix: np.ndarray  #: the distributions, a column for each; the second is left to pairs of ids
+    held: np.ndarray  #: each id's share in the distributions so far, fading
+    past: np.ndarray  #: squared slopes so far of ``query`` with ``own``, and ``key`` with ``value``
+    near_past: np.ndarray
+
+    def __post_init__(self):
+        self.context = len(self.near) - BLOCK
+        back = self.context + np.arange(BLOCK)[:, None] - np.arange(len(self.near))
+        self.back, self.causal = np.maximum(back, 0), back >= 0
+        self.pull_near()
+
+    def pull_near(self) -> None:
+        """Follow a change of ``near``."""
+        self.bias = np.exp(self.near)[self.back] * self.causal
+
+    def weigh(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Attention of the last BLOCK of ``rows`` in each window, not yet divided by its sum,
+        the mean value it gives with that sum, and the mixture for each position."""
+        here = rows[:, -BLOCK:]
+        look = self.query.take(here, 0) @ self.key.take(rows, 0).transpose(0, 2, 1)
+        np.exp(look, out=look)
+        look *= self.bias[:, -rows.shape[1]:]
+        mean = look @ self.value.take(rows, 0)
+        mean[..., :-1] /= mean[..., -1:]
+        share = mean[..., :-1] + self.own.take(here, 0)
         np.exp(np.clip(share, -60, 60, out=share), out=share)
         share /= share.sum(-1, keepdims=True)
-        return score, share
+        return look, mean, share
 
-    def score(self, ids: np.ndarray, bounds: np.ndarray, end_id: int) -> np.ndarray:
+    def score(self, pairs: Pairs, ids: np.ndarray, bounds: np.ndarray, end_id: int) -> np.ndarray:
         """The log10 probability of each text, its end included.
 
-        Windows overlap, so each id is scored once, with BLOCK ids or more
-        before it unless the text begins there.
+        Each id is scored once, with ``context`` ids or more before it unless the
+        text begins there.
         """
         # A text is read as: end, its ids, end.  All but the first are scored.
         sizes = np.diff(bounds) + 1
         begins = np.cumsum(sizes + 1) - sizes - 1
-        rows = np.full(int((sizes + 1).sum()), self.row[end_id], np.int32)
-        rows[tb.runs(begins + 1, sizes - 1)] = self.row[ids]
+        read = np.full(int((sizes + 1).sum()) + BLOCK, end_id, np.int64)
+        read[tb.runs(begins + 1, sizes - 1)] = ids
+        rows, follows = self.row[read], pairs.share(read[:-1], read[1:])
+        chance = np.ones(len(read), "f4")
+
         blocks = -(-sizes // BLOCK)
-        text = np.repeat(np.arange(len(sizes)), blocks)
-        first = tb.runs(np.zeros(len(sizes), np.int64), blocks) * BLOCK
-        total = np.zeros(len(sizes))
-        for i in range(0, len(text), 512):
-            own, at = text[i:i + 512], first[i:i + 512, None]
-            place = at + np.arange(-BLOCK, BLOCK + 1)
-            inside = (place >= 0) & (place <= sizes[own, None])
-            seen = np.where(inside, rows[begins[own, None] + np.where(inside, place, 0)],
-                            len(self.key) - 1)
-            _, share = self.weigh(seen[:, :-1])
-            p = np.einsum("btk,btk->bt", share,
-                          self.chances(seen[:, BLOCK:-1], seen[:, BLOCK + 1:]))
-            logs = np.where(inside[:, BLOCK + 1:], np.log10(np.maximum(p, 1e-30)), 0)
-            total += np.bincount(own, weights=logs.sum(1), minlength=len(total))
-        return total
-
-
-def train(windows: np.ndarray, counts: np.ndarray, follows: tuple[np.ndarray, ...],
-          parts: int = 8, width: int = 8, rounds: int = 5, rate: float = 0.5,
-          seed: int = 1) -> Model:
-    """Fit a model to ``windows`` of 2 * BLOCK + 1 ids, -1 before a text's start or after its end.
+        ahead = tb.runs(np.zeros(len(sizes), np.int64), blocks) * BLOCK
+        first, stop = np.repeat(begins, blocks) + ahead, np.repeat(begins + sizes, blocks)
+        seen = np.minimum(ahead, self.context)
+        step = max(1, (1 << 18) // (BLOCK * len(self.near)))
+        for before in np.unique(seen).tolist():
+            own = np.flatnonzero(seen == before)
+            for i in range(0, len(own), step):
+                at = first[own[i:i + step], None]
+                _, _, share = self.weigh(rows[at + np.arange(-before, BLOCK)])
+                here = at + np.arange(BLOCK)
+                mix = self.mix.take(rows[here + 1], 0)
+                mix[..., 1] = follows[here]
+                inside = here < stop[own[i:i + step], None]
+                chance[here[inside]] = np.einsum("btk,btk->bt", share, mix)[inside]
+        logs = np.log10(np.maximum(chance, 1e-30), dtype=np.float64)
+        return np.add.reduceat(logs, begins) if len(begins) else np.zeros(0)
+
+    def learn(self, windows: np.ndarray, follows: np.ndarray, rate: float = 0.5) -> np.ndarray:
+        """Follow the gradient over ``windows``; how often each row was seen.
+
+        Windows have ``context`` + BLOCK + 1 ids, -1 before a text's start or after
+        its end; ``follows`` is the share of the last BLOCK ids after those before them.
+        The rate falls for rows seen often; the distributions are re-estimated from
+        each id's share in them.
+        """
+        n = len(self.key)
+        coded = np.where(windows < 0, n - 1, self.row[windows])
+        wide = lambda x: x.reshape(-1, x.shape[-1])
+        size = 2048 // BLOCK
+        for i in range(0, len(coded), size):
+            seen, target = coded[i:i + size, :-1], coded[i:i + size, -BLOCK:]
+            here = seen[:, -BLOCK:]
+            look, mean, share = self.weigh(seen)
+            look /= mean[..., -1:]
+            mix = self.mix.take(target, 0)
+            mix[..., 1] = follows[i:i + size]
+            real = (target < n - 1)[..., None]
+            joint = share * mix + np.float32(1e-30)
+            owed = joint / joint.sum(-1, keepdims=True) * real
+            off = share * real - owed
+            level = (off * mean[..., :-1]).sum(-1, keepdims=True)
+            pull = np.concatenate([off, -level], -1) @ self.value.take(seen, 0).transpose(0, 2, 1)
+            pull *= look
+            queries, keys = self.query.take(here, 0)[..., :-1], self.key.take(seen, 0)[..., :-1]
+            self._step(0, ("query", "own"), here, wide(pull @ keys), wide(off), rate)
+            self._step(1, ("key", "value"), seen, wide(pull.transpose(0, 2, 1) @ queries),
+                       wide(look.transpose(0, 2, 1) @ off), rate)
+            slope = np.bincount(self.back.ravel(), pull.sum(0).ravel(), len(self.near))
+            self.near_past += slope ** 2
+            self.near -= rate * slope / np.sqrt(self.near_past)
+            np.clip(self.near, -20, 20, out=self.near)
+            self.pull_near()
+            self.held *= np.float32(0.99)
+            rows, (sums,) = _by_row(target, wide(owed))
+            self.held[rows] += sums
+            self.estimate()
+        return np.bincount(coded[:, :-1].ravel(), minlength=n)
+
+    def _step(self, k: int, names: tuple[str, str], at: np.ndarray, *slopes_and_rate) -> None:
+        *slopes, rate = slopes_and_rate
+        rows, slopes = _by_row(at, *slopes)
+        for j, (name, slope) in enumerate(zip(names, slopes)):
+            self.past[rows, 2 * k + j] += (slope ** 2).mean(1)
+            table = getattr(self, name)
+            moved = table[rows, :slope.shape[1]] - slope * (
+                rate / np.sqrt(self.past[rows, 2 * k + j]))[:, None]
+            table[rows, :slope.shape[1]] = np.clip(moved, -_MOST, _MOST) if j == 0 else moved
+
+    def estimate(self) -> None:
+        """Take the distributions from the shares so far."""
+        mass = self.held[:, 1:] + self.mix[:, :1] * 5
+        mass[-1] = 0
+        self.mix[:, 1:] = mass / mass.sum(0)
+
+    def copy(self) -> "Model":
+        return replace(self, **{k: getattr(self, k).copy() for k in (*_TABLES, *_WHOLE, "mix")})
+
+    def sums(self, seen: np.ndarray, windows: int) -> np.ndarray:
+        """What ``merge`` needs of a copy that learned from ``windows`` windows, in one row."""
+        return np.concatenate([seen, [windows],
+                               *((getattr(self, k) * seen[:, None]).ravel() for k in _TABLES),
+                               *((getattr(self, k) * windows).ravel() for k in _WHOLE)]).astype("f4")
+
+    def merge(self, sums: np.ndarray) -> None:
+        """Take the means of copies whose ``sums`` were added up.
+
+        A row of weights counts by how often each copy saw it, all else by windows.
+        """
+        seen, windows, at = sums[:len(self.key)], sums[len(self.key)], len(self.key) + 1
+        for name in (*_TABLES, *_WHOLE):
+            table = getattr(self, name)
+            part = sums[at:at + table.size].reshape(table.shape)
+            at += table.size
+            if name in _WHOLE:
+                table[:] = part / windows
+            else:
+                table[seen > 0] = part[seen > 0] / seen[seen > 0, None]
+        self.estimate()
+        self.pull_near()
 
-    ``counts`` has the occurrences of every id in the whole training corpus,
-    ``follows`` pairs of neighbouring ids and theirs.
-    Attention and mixture weights follow the gradient with a rate that falls for
-    rows seen often; the distributions are re-estimated from each id's share in them.
-    """
+
+_TABLES, _WHOLE = ("query", "key", "value", "own", "past"), ("held", "near", "near_past")
+
+
+def _by_row(at: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The different rows in ``at`` and the sums of their ``values``."""
+    order = np.argsort(at.ravel(), kind="stable")
+    rows, first = np.unique(at.ravel()[order], return_index=True)
+    return rows, [np.add.reduceat(x[order], first, axis=0) for x in values]
+
+
+def start(counts: np.ndarray, context: int = CONTEXT, parts: int = 8, width: int = 8,
+          seed: int = 1) -> Model:
+    """A model that has learned nothing but ``counts``, each id's occurrences in the corpus."""
     random = np.random.default_rng(seed)
     known = np.flatnonzero(counts)
     row = np.full(len(counts), len(known), np.int32)
@@ -122,54 +224,12 @@ def train(windows: np.ndarray, counts: np.ndarray, follows: tuple[np.ndarray, ..
     plain = np.append(counts[known], [0, 0]) + 0.5
     plain /= plain[:-2].sum() + 0.5 * (len(counts) - len(known))
     draw = lambda *shape: random.normal(0, 0.3, shape).astype("f4")
-    model = Model(row, draw(n, width), draw(n, width), draw(n, parts), draw(n, parts),
-                  np.zeros(2 * BLOCK, "f4"), np.repeat(plain[:, None], parts, 1).astype("f4"),
-                  Pairs(row[follows[0]], row[follows[1]], follows[2], n))
-    model.mix[:-2, 1:] *= random.uniform(0.5, 1.5, (n - 2, parts - 1)).astype("f4")
-    model.mix[:, 1:] /= model.mix[:, 1:].sum(0)
-    held = model.mix * 1000  # shares so far, fading
-    past = {k: np.full(getattr(model, k).shape[0], 1e-3, "f4") for k in
-            ("query", "key", "value", "own", "near")}
-    coded = np.where(windows < 0, n - 1, row[windows])
-
-    def step(name: str, at: np.ndarray, slope: np.ndarray) -> None:
-        order = np.argsort(at, kind="stable")
-        rows, first = np.unique(at[order], return_index=True)
-        slope = np.add.reduceat(slope[order], first, axis=0)
-        flat = slope.reshape(len(rows), -1)
-        past[name][rows] += (flat ** 2).mean(1)
-        table = getattr(model, name)
-        speed = rate / np.sqrt(past[name][rows])
-        table[rows] -= slope * (speed[:, None] if slope.ndim > 1 else speed)
-
-    size = 256
-    for _ in range(rounds):
-        random.shuffle(coded)
-        for i in range(0, len(coded), size):
-            seen, target = coded[i:i + size, :-1], coded[i:i + size, BLOCK + 1:]
-            look, share = model.weigh(seen)
-            real = (target < n - 1)[..., None]
-            joint = share * model.chances(seen[:, BLOCK:], target, left_out=1) + 1e-30
-            owed = joint / joint.sum(-1, keepdims=True) * real
-            off = share * real - owed
-            values, keys = model.value[seen], model.key[seen]
-            pull = off @ values.transpose(0, 2, 1)
-            pull = look * (pull - (look * pull).sum(-1, keepdims=True))
-            queries = model.query[seen[:, BLOCK:]]
-            wide = lambda x: x.reshape(-1, x.shape[-1])
-            here = seen[:, BLOCK:].ravel()
-            slopes = {"own": (here, wide(off)),
-                      "value": (seen.ravel(), wide(look.transpose(0, 2, 1) @ off)),
-                      "query": (here, wide(pull @ keys)),
-                      "key": (seen.ravel(), wide(pull.transpose(0, 2, 1) @ queries)),
-                      "near": (_BACK.ravel(), pull.sum(0).ravel())}
-            for name, (at, slope) in slopes.items():
-                step(name, at, slope)
-            held *= 0.99
-            order = np.argsort(target.ravel(), kind="stable")
-            rows, first = np.unique(target.ravel()[order], return_index=True)
-            held[rows] += np.add.reduceat(wide(owed)[order], first, axis=0)
-            mass = held[:, 1:] + model.mix[:, :1] * 5
-            mass[-1] = 0
-            model.mix[:, 1:] = mass / mass.sum(0)
-    return model
+    fixed = lambda table, x: np.append(table, np.full((n, 1), x, "f4"), 1)
+    mix = np.repeat(plain[:, None], parts, 1).astype("f4")
+    mix[:-2, 1:] *= random.uniform(0.5, 1.5, (n - 2, parts - 1)).astype("f4")
+    mix[:, 1:] /= mix[:, 1:].sum(0)
+    key = fixed(draw(n, width), 0)
+    key[-1, -1] = -1e4
+    near = -np.log1p(np.arange(context + BLOCK, dtype="f4"))
+    return Model(row, fixed(draw(n, width), 1), key, fixed(draw(n, parts), 1), draw(n, parts), near,
+                 mix, mix * 1000, np.full((n, 4), 1e-3, "f4"), np.full(len(near), 1e-3, "f4"))

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +18,10 @@ from meterflow.session import scratch_dir
 END = 0
 #: Words whose counts are broadcast (12 bytes each); the rest are joined.
 HEAD_WORDS = 1_000_000
-#: Windows that the attention model learns from, and the most pairs of ids it keeps.
-WINDOWS, PAIRS = 80_000, 2_000_000
+#: The most pairs of ids whose counts are broadcast.
+PAIRS = 2_000_000
+#: Times that the attention model learns from all windows.
+ROUNDS = 5
 _GATHERED = "kind string, a long, b long, n long, ids array<int>"
 
 
@@ -30,10 +32,8 @@ def _clean(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where(tb.is_space(data), np.uint8(32), data), bounds
 
 
-def _gather(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+def _gather(docs: DataFrame, tokenizer_file: str, end_id: int, context: int) -> DataFrame:
     """Partial counts of words and of neighbouring ids, and windows drawn from whole texts."""
-    block = attention.BLOCK
-
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = subwords.encoder(tokenizer_file)
         random = np.random.default_rng(TaskContext.get().partitionId())
@@ -49,7 +49,7 @@ def _gather(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
                 last = np.cumsum(np.diff(at) + 2) - 1
                 inner = np.delete(np.arange(len(row) - 1), last[:-1])
                 pairs.append(row[inner] << 32 | row[inner + 1])
-                yield _windows(row, last, random, block)
+                yield _windows(row, last, random, context)
                 held += len(data)
                 if held > 1 << 23:
                     yield from (_counts("word", words), _counts("pair", pairs))
@@ -71,22 +71,29 @@ def _counts(kind: str, found: list[np.ndarray]) -> pa.RecordBatch:
          pa.array(n), pa.nulls(len(n), pa.list_(pa.int32()))], ["kind", "a", "b", "n", "ids"])
 
 
-def _windows(row: np.ndarray, last: np.ndarray, random, block: int) -> pa.RecordBatch:
-    """Windows at up to 4,096 random places of some 4 MB of text; -1 outside their text."""
-    at = random.choice(len(row), min(len(row), 4096), replace=False)
+def _windows(row: np.ndarray, last: np.ndarray, random, context: int) -> pa.RecordBatch:
+    """Windows that score up to 32,768 ids of some 4 MB of text; -1 outside their text."""
+    at = random.choice(len(row), min(len(row), 32_768 // attention.BLOCK), replace=False)
     text = np.searchsorted(last, at)
     first = np.append(0, last[:-1] + 1)[text]
-    place = at[:, None] + np.arange(-block, block + 1)
+    place = at[:, None] + np.arange(-context, attention.BLOCK + 1)
     inside = (place >= first[:, None]) & (place <= last[text, None])
     ids = np.where(inside, row[np.clip(place, 0, len(row) - 1)], -1).astype(np.int32)
-    lists = pa.ListArray.from_arrays(
-        pa.array(np.arange(len(at) + 1, dtype=np.int32) * (2 * block + 1)), pa.array(ids.ravel()))
     none = pa.nulls(len(at), pa.int64())
-    key = pa.array(random.integers(0, 1 << 62, len(at)))
-    return pa.RecordBatch.from_arrays([pa.array(["window"] * len(at)), key, none, none, lists],
+    return pa.RecordBatch.from_arrays([pa.array(["window"] * len(at)), none, none, none, _lists(ids)],
                                       ["kind", "a", "b", "n", "ids"])
 
 
+def _lists(table: np.ndarray) -> pa.ListArray:
+    """Each row of ``table`` as a list."""
+    bounds = np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(table.ravel()))
+
+
+def _table(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
 def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
     """At most ``most`` rows of ``counts``: all whose ``n`` reaches the least fitting bound."""
     held, bound = 0, None
@@ -100,15 +107,17 @@ def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(F.lit(False) if bound is None else F.col("n") >= bound)
 
 
-def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 50256) -> DataFrame:
+def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 50256,
+                    context: int = attention.CONTEXT) -> DataFrame:
     """Score all texts by models learned from those that aren't held out.
 
     ``docs`` has ``doc_id``, ``text`` and ``held_out``; other columns are ignored.
     Texts count in lower case (A to Z), null ones as empty.  The baseline takes
     the chance of each word, and of the text's end, from its count in the training
     texts plus one.  The attention model reads subword ids (see ``attention``),
-    with frequencies from all training texts and weights from up to ``WINDOWS``
-    windows drawn from them.
+    with frequencies from all training texts and weights from windows drawn from
+    every part of them, as many as the texts are long.  It looks at ``context`` ids
+    or more before each.
 
     Words are looked up in a broadcast table of the most frequent; all others
     are joined, so the vocabulary may have any size.
@@ -120,7 +129,7 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 50256) -
     folder = scratch_dir(spark, "language-model")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                        F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    _gather(docs.where("not held_out"), tokenizer_file, end_id).write.parquet(f"{folder}/gathered")
+    _gather(docs.where("not held_out"), tokenizer_file, end_id, context).write.parquet(f"{folder}/gathered")
     gathered = spark.read.parquet(f"{folder}/gathered")
     count = lambda kind, *keys: gathered.where(F.col("kind") == kind).groupBy(*keys).agg(
         F.sum("n").alias("n"))
@@ -129,7 +138,15 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 50256) -
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
     head = _most_frequent(words, HEAD_WORDS).toArrow()
-    model = _fit(gathered, count("pair", "a", "b"), count("pair", "b"), tokenizer_file, end_id)
+    counts = np.zeros(len(subwords.encoder(tokenizer_file).id_bytes), np.int64)
+    single = count("pair", "b").toArrow()  # at most one row for each id
+    counts[single.column("b").to_numpy()] = single.column("n").to_numpy()
+    counts[end_id] = max(1, counts[end_id])
+    often = _most_frequent(count("pair", "a", "b"), PAIRS).toArrow()
+    pairs = spark.sparkContext.broadcast(
+        attention.Pairs(*(often.column(k).to_numpy() for k in "abn"), len(counts)))
+    _with_shares(gathered.where("kind = 'window'"), pairs).write.parquet(f"{folder}/windows")
+    model = _fit(spark.read.parquet(f"{folder}/windows"), counts, context)
     table = tb.HashTable(len(head) + 1)
     keys = head.column("a").to_numpy().view(np.uint64)
     n = np.zeros(len(table.keys), np.float32)
@@ -157,7 +174,7 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 50256) -
                     pa.array(np.diff(before) + 1),
                     pa.array(sums(found).astype(np.int64) + int(ends > 0)),
                     pa.array(sums(np.where(found, np.log10(n[slot] + 1), 0)) + np.log10(ends + 1)),
-                    pa.array(model.score(*coder.encode_bytes(data, bounds), end_id)),
+                    pa.array(model.score(pairs.value, *coder.encode_bytes(data, bounds), end_id)),
                     pa.ListArray.from_arrays(pa.array(places), pa.array(rare)),
                 ], ["row", "doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "rare"])
                 row += j - i
@@ -177,18 +194,51 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 50256) -
         "score")
 
 
-def _fit(gathered: DataFrame, pairs: DataFrame, singles: DataFrame, tokenizer_file: str,
-         end_id: int) -> attention.Model:
-    """Train on the driver, which gets bounded tables only."""
-    counts = np.zeros(len(subwords.encoder(tokenizer_file).id_bytes), np.int64)
-    single = singles.toArrow()  # at most one row for each id
-    counts[single.column("b").to_numpy()] = single.column("n").to_numpy()
-    counts[end_id] = max(1, counts[end_id])
-    often = _most_frequent(pairs, PAIRS).toArrow()
-    drawn = gathered.where("kind = 'window'")
-    share = WINDOWS / max(1, drawn.count())
-    drawn = drawn.where(F.col("a") <= int(min(1.0, share) * (1 << 62))).orderBy("a").select("ids")
-    ids = drawn.toArrow().column(0).combine_chunks()
-    windows = ids.values.to_numpy()[:len(ids) * (2 * attention.BLOCK + 1)].reshape(
-        len(ids), 2 * attention.BLOCK + 1)
-    return attention.train(windows, counts, tuple(often.column(k).to_numpy() for k in "abn"))
+def _with_shares(windows: DataFrame, pairs: Broadcast) -> DataFrame:
+    """Windows with the share of each scored id after the one before it, not counting itself."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = _table(batch.column(0))[:, -attention.BLOCK - 1:]
+            first, then = np.maximum(ids[:, :-1], 0), np.maximum(ids[:, 1:], 0)
+            share = pairs.value.share(first.ravel(), then.ravel(), left_out=1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(share.reshape(first.shape))],
+                                             ["ids", "follows"])
+
+    return windows.select("ids").mapInArrow(task, "ids array<int>, follows array<float>")
+
+
+def _fit(windows: DataFrame, counts: np.ndarray, context: int) -> attention.Model:
+    """Learn from all windows: each task follows the gradient over its own, then means are taken."""
+    model = attention.start(counts, context)
+    cut = 1 << 16
+    for number in range(ROUNDS):
+        shared = windows.sparkSession.sparkContext.broadcast(model)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, seen, held = shared.value.copy(), 0, 0
+            random = np.random.default_rng([number, TaskContext.get().partitionId()])
+            for batch in batches:
+                order = random.permutation(len(batch))
+                seen += own.learn(_table(batch.column(0))[order], _table(batch.column(1))[order])
+                held += len(batch)
+            if held:
+                sums = own.sums(seen, held)
+                bodies = [sums[i:i + cut].tobytes() for i in range(0, len(sums), cut)]
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(bodies)), pa.int32()),
+                                                  pa.array(bodies, pa.binary())], ["part", "body"])
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = 0.0
+            for batch in batches:
+                for body in batch.column("body"):
+                    total = total + np.frombuffer(body.as_buffer(), "f4").astype(np.float64)
+                part = batch.column("part")[:1]
+            yield pa.RecordBatch.from_arrays([part, pa.array([total.tobytes()], pa.binary())],
+                                             ["part", "body"])
+
+        sums = windows.mapInArrow(learn, "part int, body binary").groupBy("part").applyInArrow(
+            add, "part int, body binary").collect()
+        if sums:
+            model.merge(np.concatenate([np.frombuffer(r.body) for r in sorted(sums)]))
+        shared.unpersist()
+    return model
