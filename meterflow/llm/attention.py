@@ -24,24 +24,31 @@ _MOST = np.float32(2.6)
 
 
 class Pairs:
-    """How often an id follows another: ``first``, ``then`` and their count ``n``."""
+    """How often an id follows another: ``first``, ``then`` and their count ``n``.
 
-    def __init__(self, first: np.ndarray, then: np.ndarray, n: np.ndarray, size: int):
+    ``total`` counts all pairs of each first id, also those not given here.
+    """
+
+    def __init__(self, first: np.ndarray, then: np.ndarray, n: np.ndarray, total: np.ndarray):
         self.table = tb.HashTable(len(n))
         self.n = np.zeros(len(self.table.keys), "f4")
         self.n[self.table.add(self._key(first, then))] = n
-        self.total = np.bincount(first, weights=n, minlength=size)
+        self.total = total
 
     @staticmethod
     def _key(first, then):
         pair = (first.astype(np.uint64) << np.uint64(32)) + then.astype(np.uint64)
         return (pair + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
 
-    def share(self, first: np.ndarray, then: np.ndarray, left_out: int = 0) -> np.ndarray:
-        """The share of ``then`` after ``first``; ``left_out`` of its occurrences don't count."""
+    def share(self, first: np.ndarray, then: np.ndarray,
+              left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The share of ``then`` after ``first``, 0 if not given here, and which are given.
+
+        ``left_out`` of its occurrences don't count.
+        """
         slot, found = self.table.find(self._key(first, then))
         n = np.where(found, self.n[slot], 0) - left_out
-        return (np.maximum(n, 0) / np.maximum(self.total[first] - left_out, 1)).astype("f4")
+        return (np.maximum(n, 0) / np.maximum(self.total[first] - left_out, 1)).astype("f4"), found
 
 
 @dataclass
@@ -87,19 +94,22 @@ class Model:
         share /= share.sum(-1, keepdims=True)
         return look, mean, share
 
-    def score(self, pairs: Pairs, ids: np.ndarray, bounds: np.ndarray, end_id: int) -> np.ndarray:
-        """The log10 probability of each text, its end included.
+    def score(self, pairs: Pairs, ids: np.ndarray, bounds: np.ndarray,
+              end_id: int) -> tuple[np.ndarray, ...]:
+        """The log10 probability of each text, its end included, as far as ``pairs`` tells.
 
         Each id is scored once, with ``context`` ids or more before it unless the
-        text begins there.
+        text begins there.  Also returns the steps between ids that ``pairs`` lacks:
+        the n + 1 places where texts begin and end among them, both ids, and by what
+        part of itself each occurrence of the pair raises the probability.
         """
         # A text is read as: end, its ids, end.  All but the first are scored.
         sizes = np.diff(bounds) + 1
         begins = np.cumsum(sizes + 1) - sizes - 1
         read = np.full(int((sizes + 1).sum()) + BLOCK, end_id, np.int64)
         read[tb.runs(begins + 1, sizes - 1)] = ids
-        rows, follows = self.row[read], pairs.share(read[:-1], read[1:])
-        chance = np.ones(len(read), "f4")
+        rows, (follows, found) = self.row[read], pairs.share(read[:-1], read[1:])
+        chance, weight = np.ones(len(read), "f4"), np.zeros(len(read), "f4")
 
         blocks = -(-sizes // BLOCK)
         ahead = tb.runs(np.zeros(len(sizes), np.int64), blocks) * BLOCK
@@ -116,8 +126,14 @@ class Model:
                 mix[..., 1] = follows[here]
                 inside = here < stop[own[i:i + step], None]
                 chance[here[inside]] = np.einsum("btk,btk->bt", share, mix)[inside]
-        logs = np.log10(np.maximum(chance, 1e-30), dtype=np.float64)
-        return np.add.reduceat(logs, begins) if len(begins) else np.zeros(0)
+                weight[here[inside]] = share[..., 1][inside]
+        chance = np.maximum(chance, 1e-30)
+        logs = np.log10(chance, dtype=np.float64)
+        lacking = np.flatnonzero(~found & (weight[:-1] > 0))
+        first = read[lacking]
+        return (np.add.reduceat(logs, begins) if len(begins) else np.zeros(0),
+                np.searchsorted(lacking, np.append(begins, len(read))), first, read[lacking + 1],
+                weight[lacking] / chance[lacking] / np.maximum(pairs.total[first], 1))
 
     def learn(self, windows: np.ndarray, follows: np.ndarray, rate: float = 0.5) -> np.ndarray:
         """Follow the gradient over ``windows``; how often each row was seen.

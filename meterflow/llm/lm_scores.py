@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,12 @@ from meterflow.session import scratch_dir
 END = 0
 #: Words whose counts are broadcast (12 bytes each); the rest are joined.
 HEAD_WORDS = 1_000_000
-#: The most pairs of ids whose counts are broadcast.
+#: The most pairs of ids whose counts are broadcast; the rest are joined.
 PAIRS = 2_000_000
 #: Times that the attention model learns from all windows.
 ROUNDS = 5
+_STEP = pa.list_(pa.struct({"a": pa.int64(), "b": pa.int64(), "gain": pa.float64()}))
+_MORE = "array<struct<place: bigint, share: float>>"
 _GATHERED = "kind string, a long, b long, n long, ids array<int>"
 
 
@@ -94,9 +97,9 @@ def _table(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` rows of ``counts``: all whose ``n`` reaches the least fitting bound."""
-    held, bound = 0, None
+def _least_kept(counts: DataFrame, most: int) -> int:
+    """The least ``n`` that at most ``most`` rows of ``counts`` reach."""
+    held, bound = 0, (1 << 63) - 1
     sizes = counts.groupBy(F.floor(F.log2("n") * 8).alias("step")).agg(
         F.count("*").alias("rows"), F.min("n").alias("n")).collect()
     for r in sorted(sizes, key=lambda r: -r.step):
@@ -104,7 +107,7 @@ def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
         if held > most:
             break
         bound = r.n
-    return counts.where(F.lit(False) if bound is None else F.col("n") >= bound)
+    return bound
 
 
 def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 50256,
@@ -119,8 +122,8 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 50256,
     every part of them, as many as the texts are long.  It looks at ``context`` ids
     or more before each.
 
-    Words are looked up in a broadcast table of the most frequent; all others
-    are joined, so the vocabulary may have any size.
+    Words and pairs of ids are looked up in broadcast tables of the most frequent;
+    all others are joined, so there may be any number of them.
 
     Returns one row per input row: ``doc_id``, ``held_out``, ``n_tokens``,
     ``n_known``, ``train_tokens``, ``base_score`` and ``score``, both log10.
@@ -137,15 +140,18 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 50256,
     words = spark.read.parquet(f"{folder}/words")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-    head = _most_frequent(words, HEAD_WORDS).toArrow()
-    counts = np.zeros(len(subwords.encoder(tokenizer_file).id_bytes), np.int64)
-    single = count("pair", "b").toArrow()  # at most one row for each id
-    counts[single.column("b").to_numpy()] = single.column("n").to_numpy()
+    head = words.where(F.col("n") >= _least_kept(words, HEAD_WORDS)).toArrow()
+    count("pair", "a", "b").write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    counts, total_after = (_by_id(pairs, k, tokenizer_file) for k in "ba")
     counts[end_id] = max(1, counts[end_id])
-    often = _most_frequent(count("pair", "a", "b"), PAIRS).toArrow()
-    pairs = spark.sparkContext.broadcast(
-        attention.Pairs(*(often.column(k).to_numpy() for k in "abn"), len(counts)))
-    _with_shares(gathered.where("kind = 'window'"), pairs).write.parquet(f"{folder}/windows")
+    least = _least_kept(pairs, PAIRS)
+    often, rare = pairs.where(F.col("n") >= least).toArrow(), pairs.where(F.col("n") < least)
+    complete = rare.isEmpty()
+    often = spark.sparkContext.broadcast(
+        attention.Pairs(*(often.column(k).to_numpy() for k in "abn"), total_after))
+    _with_shares(gathered.where("kind = 'window'"), often,
+                 None if complete else rare, folder).write.parquet(f"{folder}/windows")
     model = _fit(spark.read.parquet(f"{folder}/windows"), counts, context)
     table = tb.HashTable(len(head) + 1)
     keys = head.column("a").to_numpy().view(np.uint64)
@@ -167,24 +173,33 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 50256,
                 slot, found = table.find(keys)
                 before = np.searchsorted(starts, bounds)
                 sums = lambda x: np.diff(np.append(0, np.cumsum(x, dtype=np.float64))[before])
-                rare = keys[~found].view(np.int64)
+                rare_words = keys[~found].view(np.int64)
                 places = np.append(0, np.cumsum(~found))[before].astype(np.int32)
+                score, begins, *lacking = model.score(
+                    often.value, *coder.encode_bytes(data, bounds), end_id)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(row + np.arange(j - i)), batch.column(0), batch.column(2),
                     pa.array(np.diff(before) + 1),
                     pa.array(sums(found).astype(np.int64) + int(ends > 0)),
                     pa.array(sums(np.where(found, np.log10(n[slot] + 1), 0)) + np.log10(ends + 1)),
-                    pa.array(model.score(pairs.value, *coder.encode_bytes(data, bounds), end_id)),
-                    pa.ListArray.from_arrays(pa.array(places), pa.array(rare)),
-                ], ["row", "doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "rare"])
+                    pa.array(score), pa.ListArray.from_arrays(pa.array(places), pa.array(rare_words)),
+                    _steps(begins, a=lacking[0], b=lacking[1], gain=lacking[2].astype(np.float64))
+                    if not complete else pa.nulls(j - i, _STEP),
+                ], ["row", "doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "rare", "steps"])
                 row += j - i
 
     docs.select("doc_id", "text", "held_out").mapInArrow(
         task, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, logs double, "
-              "score double, rare array<long>").write.parquet(f"{folder}/scored")
+              "score double, rare array<long>, steps array<struct<a: long, b: long, gain: double>>").write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
     more = (scored.select("row", F.explode("rare").alias("a")).join(words, "a")
             .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("rest")))
+    if not complete:
+        steps = (scored.select("row", F.explode("steps").alias("s")).select("row", "s.*")
+                 .join(rare, ["a", "b"]).groupBy("row")
+                 .agg(F.sum(F.log10(1 + F.col("gain") * F.col("n"))).alias("raised")))
+        scored = scored.join(steps, "row", "left").withColumn(
+            "score", F.col("score") + F.coalesce("raised", F.lit(0.0)))
     all_logs = F.col("logs") + F.coalesce("rest", F.lit(0.0))
     return scored.drop("rare").join(more, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
@@ -194,17 +209,65 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 50256,
         "score")
 
 
-def _with_shares(windows: DataFrame, pairs: Broadcast) -> DataFrame:
-    """Windows with the share of each scored id after the one before it, not counting itself."""
+def _by_id(pairs: DataFrame, side: str, tokenizer_file: str) -> np.ndarray:
+    """How many of all pairs have each id on that side."""
+    counts = np.zeros(len(subwords.encoder(tokenizer_file).id_bytes), np.int64)
+    sums = pairs.groupBy(side).agg(F.sum("n").alias("n")).toArrow()  # at most one row for each id
+    counts[sums.column(side).to_numpy()] = sums.column("n").to_numpy()
+    return counts
+
+
+def _steps(bounds: np.ndarray, **columns: np.ndarray) -> pa.ListArray:
+    """Lists of steps between ids, cut at ``bounds``."""
+    items = pa.StructArray.from_arrays([pa.array(x) for x in columns.values()], list(columns))
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), items)
+
+
+def _with_shares(windows: DataFrame, often: Broadcast, rare: DataFrame | None,
+                 folder: str) -> DataFrame:
+    """Windows with the share of each scored id after the one before it, not counting itself.
+
+    ``more`` has the places and shares of pairs that aren't in ``often``.
+    """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             ids = _table(batch.column(0))[:, -attention.BLOCK - 1:]
-            first, then = np.maximum(ids[:, :-1], 0), np.maximum(ids[:, 1:], 0)
-            share = pairs.value.share(first.ravel(), then.ravel(), left_out=1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(share.reshape(first.shape))],
-                                             ["ids", "follows"])
-
-    return windows.select("ids").mapInArrow(task, "ids array<int>, follows array<float>")
+            first, then = np.maximum(ids[:, :-1], 0).ravel(), np.maximum(ids[:, 1:], 0).ravel()
+            share, found = often.value.share(first, then, left_out=1)
+            lacking = np.flatnonzero(~found & (ids[:, :-1] >= 0).ravel() & (ids[:, 1:] >= 0).ravel())
+            bounds = np.searchsorted(lacking, np.arange(len(ids) + 1) * attention.BLOCK)
+            a, b = first[lacking].astype(np.int64), then[lacking].astype(np.int64)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(row + np.arange(len(ids))), batch.column(0),
+                _lists(share.reshape(len(ids), -1)),
+                _steps(bounds, a=a, b=b, place=lacking % attention.BLOCK,
+                       total=often.value.total[a])], ["row", "ids", "follows", "steps"])
+            row += len(ids)
+
+    found = windows.select("ids").mapInArrow(
+        task, "row long, ids array<int>, follows array<float>, "
+              "steps array<struct<a: long, b: long, place: long, total: long>>")
+    if rare is None:
+        return found.select("ids", "follows", F.expr(f"cast(null as {_MORE})").alias("more"))
+    found.write.parquet(f"{folder}/looked-up")
+    found = windows.sparkSession.read.parquet(f"{folder}/looked-up")
+    share = ((F.col("n") - 1) / F.greatest(F.col("total") - 1, F.lit(1))).cast("float")
+    more = (found.select("row", F.explode("steps").alias("s")).select("row", "s.*")
+            .join(rare.where("n > 1"), ["a", "b"]).groupBy("row")
+            .agg(F.collect_list(F.struct("place", share.alias("share"))).alias("more")))
+    return found.join(more, "row", "left").select("ids", "follows", "more")
+
+
+def _shares(batch: pa.RecordBatch) -> np.ndarray:
+    """The shares in ``follows``, with those of ``more`` put in their places."""
+    share, more = _table(batch.column("follows")), batch.column("more")
+    if more.null_count < len(more):
+        items = more.flatten()
+        share = share.copy()
+        share[pc.list_parent_indices(more).to_numpy(),
+              items.field("place").to_numpy()] = items.field("share").to_numpy()
+    return share
 
 
 def _fit(windows: DataFrame, counts: np.ndarray, context: int) -> attention.Model:
@@ -219,7 +282,7 @@ def _fit(windows: DataFrame, counts: np.ndarray, context: int) -> attention.Mode
             random = np.random.default_rng([number, TaskContext.get().partitionId()])
             for batch in batches:
                 order = random.permutation(len(batch))
-                seen += own.learn(_table(batch.column(0))[order], _table(batch.column(1))[order])
+                seen += own.learn(_table(batch.column(0))[order], _shares(batch)[order])
                 held += len(batch)
             if held:
                 sums = own.sums(seen, held)
