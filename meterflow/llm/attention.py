@@ -18,7 +18,7 @@ import numpy as np
 from meterflow.llm import textbytes as tb
 
 #: Positions scored by a window, and how many ids before them it looks at.
-BLOCK, CONTEXT = 8, 8
+BLOCK, CONTEXT = 64, 256
 #: Bound of each query and key weight, so that no exponential overflows.
 _MOST = np.float32(2.6)
 
