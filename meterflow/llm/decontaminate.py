@@ -90,7 +90,7 @@ def _marks(docs: DataFrame, benchmark: DataFrame, window: int, shingle: int) ->
     items = (held.select("key", "check", "window").distinct()
              .join(windows.select("window", F.explode("items").alias("item")), "window")
              .groupBy("key", "check").agg(F.sort_array(F.collect_set("item")).alias("items")))
-    return hit.join(items, ["key", "check"])
+    return hit.join(items, ["key", "check"], "left")  # items without an id leave no row
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
@@ -110,7 +110,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_hit``, and
     ``items``, the sorted ids (as strings) of items with a window in the text.
     Null texts and those without words have none.  Equal texts share one search,
-    so repeated rows or ids do no harm; items without words match nothing.
+    so repeated rows or ids do no harm; items without words match nothing.  Passages
+    of items without an id count as hits, but ``items`` can't name them.
     """
     marks = _marks(docs, benchmark, window, shingle).drop("n_words")
     return (docs.select("doc_id", *_key(),
