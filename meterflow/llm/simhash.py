@@ -42,7 +42,7 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a long with the 64 bits) of every whole text.
+    """``doc_id``, ``fingerprint`` (a long with the 64 bits) and ``mark``, a hash, of every whole text.
 
     Words are runs of anything but ASCII white space, A to Z in lower case.  A
     text with fewer words than ``shingle`` has one shingle of all its words; one
@@ -57,11 +57,13 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
                          for s, e in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(i, j - i),
-                     pa.array(np.array(found, np.uint64).view(np.int64))],
-                    ["doc_id", "fingerprint"])
+                     pa.array(np.array(found, np.uint64).view(np.int64)),
+                     batch.column(2).slice(i, j - i)],
+                    ["doc_id", "fingerprint", "mark"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        task, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                       F.xxhash64("text").alias("mark")).mapInArrow(
+        task, "doc_id long, fingerprint long, mark long")
 
 
 @dataclass(frozen=True)
@@ -223,32 +225,47 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
     ``component_id``, the smallest id of the group.  Rows without an id belong
     to groups but never name them; a group of only such rows has a null one.
     """
+    return _grouped(docs, shingle, max_bits, agree).select(
+        "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+
+
+def _grouped(docs: DataFrame, shingle: int, max_bits: int, agree: int) -> DataFrame:
+    """``fingerprints`` with the ``first`` row of each one's group: its ``doc_id`` and ``mark``."""
     spark = docs.sparkSession
     folder = scratch_dir(spark, "fingerprints")
     fingerprints(docs, shingle).write.parquet(folder)
     marked = spark.read.parquet(folder)
-    points = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    points = marked.groupBy("fingerprint").agg(
+        F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "mark")).alias("least"))
     reached = connected_components(links(points, max_bits, agree)).select(
         F.col("node").alias("fingerprint"), "component")
     points = points.join(reached, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
-    named = points.groupBy("component").agg(F.min("least").alias("component_id"))
-    groups = points.join(named, "component").select("fingerprint", "component_id")
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = points.groupBy("component").agg(F.min("least").alias("first"))
+    groups = points.join(named, "component").select("fingerprint", "first")
+    return marked.join(groups, "fingerprint")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """One row of each near-duplicate group, that with the smallest ``doc_id``, with all columns.
+    """One row of each near-duplicate group, with all columns.
 
-    Rows that share that id are copies as well, and one of them stays.  Rows
-    without an id can't be chosen by it, so they all stay.
+    It is that with the smallest ``doc_id``; rows without an id come last.  A hash
+    of the text decides between different texts that share an id.
     """
-    groups = near_duplicates(docs, shingle, max_bits).where("doc_id is not null")
-    others = if_small(groups.where("doc_id <> component_id").select("doc_id").distinct())
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
-    twice = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    groups = _grouped(docs, shingle, max_bits, 1)
+    first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("mark") == F.col("first.mark"))
+    own = docs.alias("own")
+
+    def rows_of(marked: DataFrame, how: str, rows: DataFrame) -> DataFrame:
+        same = F.col("own.doc_id").cast("long").eqNullSafe(F.col("other.doc_id")) & (
+            F.xxhash64("own.text") == F.col("other.mark"))
+        return rows.join(marked.alias("other"), same, how)
+
+    others = if_small(groups.where(~first).select("doc_id", "mark").distinct())
+    kept = rows_of(others, "left_anti", own)
+    twice = groups.where(first).groupBy("doc_id", "mark").count().where("count > 1").drop("count")
     if twice.isEmpty():
         return kept
     twice = if_small(twice)
-    return kept.join(twice, "doc_id", "left_anti").select(docs.columns).unionByName(
-        kept.join(twice, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    return rows_of(twice, "left_anti", kept).unionByName(
+        rows_of(twice, "left_semi", kept).dropDuplicates(["doc_id", "text"]))
