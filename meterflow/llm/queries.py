@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm import classifier, decontaminate, lm_scores, packing, quality, secret_scan, sharding, simhash
-from meterflow.llm import token_counts, token_files
+from meterflow.llm import suffixes, token_counts, token_files
 from meterflow.session import read_table, scratch_dir
 
 
@@ -103,3 +103,10 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, folder, "documents"), files, tokenizer_file())
     return token_files.read_token_files(spark, files).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that occur earlier."""
+    return suffixes.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
