@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import classifier, decontaminate, lm_scores, packing, quality, secret_scan, sharding, simhash
+from meterflow.llm import classifier, decontaminate, importance, lm_scores, packing, quality
+from meterflow.llm import secret_scan, sharding, simhash
 from meterflow.llm import suffixes, token_counts, token_files
 from meterflow.session import read_table, scratch_dir
 
@@ -110,3 +111,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return suffixes.remove_repeats(read_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document, and the quarter drawn to resemble the benchmark's words."""
+    return importance.resample(read_table(spark, folder, "documents"),
+                               read_table(spark, folder, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))

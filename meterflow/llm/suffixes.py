@@ -90,19 +90,18 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
-def runs_of_suffixes(data: np.ndarray, bounds: np.ndarray,
-                     width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, number and key of runs of neighbouring suffixes that belong in one bucket.
+def runs_of_suffixes(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring suffixes that belong in one bucket: start, number, key, again.
 
     The key is the least hash among the short strings within a suffix's first
-    ``width`` bytes, and a run is as long as that string stays the least.  Equal
-    beginnings have equal keys, and lie in different runs.
-    Suffixes shorter than ``width`` are left out.
+    ``width`` bytes.  Equal beginnings have equal keys, and so do most neighbours.
+    ``again`` tells whether that string occurs in the run more than once; only then
+    can the run itself repeat a beginning.  Suffixes shorter than ``width`` are left out.
     """
     sizes = np.diff(bounds)
     long = sizes >= width
     if not long.any():
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool))
     gram = min(_GRAM, width)
     up, down = _powers(_BLOCK + 2 * width)
     if len(data) > len(up):
@@ -124,12 +123,15 @@ def runs_of_suffixes(data: np.ndarray, bounds: np.ndarray,
     np.add.at(edge, begins, 1)
     np.add.at(edge, begins + sizes[long] - width + 1, -1)
     counts = np.cumsum(edge[:len(least)], dtype=np.int8) > 0
+    moved = np.append(True, least[1:] != least[:-1])
+    moved[begins] = True
+    least >>= np.uint64(_WHERE.bit_length())
     fresh = np.append(True, least[1:] != least[:-1])
     fresh[begins] = True
     starts = np.flatnonzero(fresh & counts)
-    held = np.append(0, np.cumsum(counts))
-    return (starts, np.diff(np.append(held[starts], held[-1])),
-            least[starts] >> np.uint64(_WHERE.bit_length()))
+    number, moves = (np.diff(np.append(before[starts], before[-1])) for before in (
+        np.append(0, np.cumsum(counts)), np.append(0, np.cumsum(moved & counts))))
+    return starts, number, least[starts], moves > 1
 
 
 def _order(doc: np.ndarray, twin: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -172,10 +174,10 @@ def _deal(width: int, buckets: int):
                 for skip in range(0, max(len(data), 1), _BLOCK):  # only a long text has several
                     part = data[skip:skip + _BLOCK + width - 1]
                     ends = bounds if j - i > 1 else np.array([0, len(part)])
-                    start, number, key = runs_of_suffixes(part, ends, width)
+                    start, number, key, again = runs_of_suffixes(part, ends, width)
                     row = np.searchsorted(ends, start, "right") - 1
                     sizes = number + width - 1
-                    held.append((key, doc[row], twin[row], start - ends[row] + skip, number, sizes,
+                    held.append((key, again, doc[row], twin[row], start - ends[row] + skip, number, sizes,
                                  part[tb.runs(start, sizes)]))
                     size += len(part)
                 if size >= BUCKET_BYTES:
@@ -188,7 +190,7 @@ def _deal(width: int, buckets: int):
 
 
 def _blobs(held: list[tuple], buckets: int) -> Iterator[pa.RecordBatch]:
-    key, doc, twin, start, number, sizes, text = map(np.concatenate, zip(*held))
+    key, again, doc, twin, start, number, sizes, text = map(np.concatenate, zip(*held))
     if not len(key):
         return
     begins = np.append(0, np.cumsum(sizes))
@@ -203,7 +205,8 @@ def _blobs(held: list[tuple], buckets: int) -> Iterator[pa.RecordBatch]:
         rows = pa.record_batch({
             "key": (key[own] & np.uint64(0xFFFFFFFF)).astype(np.uint32), "doc": doc[own],
             "twin": twin[own].astype(np.uint32), "start": start[own],
-            "number": number[own].astype(np.uint16), "size": sizes[own].astype(np.int32)})
+            "number": number[own].astype(np.int32), "size": sizes[own].astype(np.int32),
+            "again": again[own].astype(np.uint8)})
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, rows.schema, options=packed) as out:
             out.write_batch(rows)
@@ -220,18 +223,17 @@ def _sort_bucket(width: int):
     """Task that finds the suffixes of one bucket whose beginning occurs earlier."""
     def task(bucket: pa.Table) -> pa.Table:
         runs = pa.concat_tables(pa.ipc.open_stream(x.as_buffer()).read_all() for x in bucket["runs"])
-        key, doc, twin, start, number, size = (
+        key, doc, twin, start, number, size, again = (
             runs[c].to_numpy().astype(np.int64)
-            for c in ("key", "doc", "twin", "start", "number", "size"))
+            for c in ("key", "doc", "twin", "start", "number", "size", "again"))
         text = np.concatenate([np.frombuffer(pa.decompress(t.as_buffer(), n.as_py(), "zstd"), np.uint8)
                                for t, n in zip(bucket["text"], bucket["length"])])
         begins = np.cumsum(size) - size
         order = _order(doc, twin, start)
         found = [(doc[size == 0], twin[size == 0], start[size == 0], (start + number)[size == 0])]
-        # Only runs that share their key with another can hold a repeated beginning.
         own = np.flatnonzero(size > 0)
         own = own[np.argsort(key[own], kind="stable")]
-        for part in _key_ranges(key, number, own):
+        for part in _key_ranges(key, again, number, own):
             part = part[np.argsort(order[part], kind="stable")]
             laid = text[tb.runs(begins[part], size[part])]
             ends = np.append(0, np.cumsum(size[part]))
@@ -239,7 +241,7 @@ def _sort_bucket(width: int):
             found.append((doc[part[copy]], twin[part[copy]], start[part[copy]],
                           (start + number)[part[copy]]))
             left = np.flatnonzero(~copy)
-            left = left[_shared(key[part[left]])]
+            left = left[_repeats(key[part[left]], again[part[left]])]
             n = number[part[left]]
             run = np.repeat(part[left], n)
             at = start[run] + tb.runs(np.zeros(len(n), np.int64), n)
@@ -254,14 +256,16 @@ def _sort_bucket(width: int):
     return task
 
 
-def _shared(key: np.ndarray) -> np.ndarray:
+def _repeats(key: np.ndarray, again: np.ndarray) -> np.ndarray:
+    """Which runs can hold a repeated beginning: alone, or with others of their key."""
     _, which, count = np.unique(key, return_inverse=True, return_counts=True)
-    return count[which] > 1
+    return (count[which] > 1) | (again > 0)
 
 
-def _key_ranges(key: np.ndarray, number: np.ndarray, own: np.ndarray) -> Iterator[np.ndarray]:
-    """Parts of ``own``, which is sorted by key, that split no key and drop lone ones."""
-    own = own[_shared(key[own])]
+def _key_ranges(key: np.ndarray, again: np.ndarray, number: np.ndarray,
+                own: np.ndarray) -> Iterator[np.ndarray]:
+    """Parts of ``own``, which is sorted by key, that split no key; runs without repeats are dropped."""
+    own = own[_repeats(key[own], again[own])]
     fresh = np.flatnonzero(np.append(True, np.diff(key[own]) != 0)[:len(own)])
     before = np.append(0, np.cumsum(number[own]))[fresh]
     cut = fresh[np.flatnonzero(np.diff(before // SORTED_AT_ONCE, prepend=-1))]
