@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from meterflow.llm import textbytes as tb
 from meterflow.llm.sizes import if_small
+from meterflow.session import scratch_dir
 
 #: Bytes of words: digits, lower-case letters and everything outside ASCII.
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
-_BLOCK = 1 << 21
+_BLOCK = 1 << 22
 
 
 class Interned:
@@ -67,7 +68,8 @@ class Interned:
         crc = np.fromiter(map(zlib.crc32, grams), np.uint32, len(grams))
         self.bucket[slots] = crc % self.buckets
         found = slots[which]
-        np.add.at(self.count, slots, np.bincount(which, minlength=len(slots)))
+        times = np.bincount(which, minlength=len(slots))
+        self.count += np.bincount(slots, weights=times, minlength=self.size).astype(np.int64)
         return found
 
 
@@ -114,7 +116,8 @@ def bucket_counts(texts: DataFrame, buckets: int, longest: int = 2) -> np.ndarra
             for i, j in tb.row_ranges(batch.column(0), _BLOCK):
                 table = _features(batch.column(0).slice(i, j - i), longest, buckets)[2]
                 used = table.length >= 0
-                np.add.at(total, table.bucket[used], table.count[used])
+                total += np.bincount(table.bucket[used], weights=table.count[used],
+                                     minlength=buckets).astype(np.int64)
         yield pa.record_batch({"bucket": np.arange(buckets), "n": total})
 
     sums = texts.select("text").mapInArrow(task, "bucket long, n long").groupBy("bucket").agg(F.sum("n"))
@@ -138,8 +141,7 @@ def weigh(docs: DataFrame, gains: np.ndarray, longest: int = 2) -> DataFrame:
             for i, j in tb.row_ranges(batch.column(1), _BLOCK):
                 row, slot, table, words = _features(batch.column(1).slice(i, j - i), longest, len(gains))
                 gain = gains[table.bucket]  # one look-up for each slot, then one for each occurrence
-                total = np.zeros(j - i, np.int64)
-                np.add.at(total, row, gain[slot])
+                total = np.bincount(row, weights=gain[slot], minlength=j - i).astype(np.int64)
                 count = np.bincount(row, minlength=j - i)
                 yield pa.record_batch({"doc_id": batch.column(0).slice(i, j - i), "n_words": words,
                                        "n_features": count, "weight": total // np.maximum(count, 1)})
@@ -171,7 +173,9 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 25, least_words:
     """
     gains = bucket_gains(bucket_counts(docs, buckets), bucket_counts(target, buckets))
     scored = weigh(docs, gains).withColumn("score", F.col("weight") + gumbel(F.col("doc_id"), seed))
-    scored = scored.withColumn("long", F.col("n_words") >= least_words)
+    path = scratch_dir(docs.sparkSession, "weights")  # read three times, so written once
+    scored.withColumn("long", F.col("n_words") >= least_words).write.parquet(path)
+    scored = docs.sparkSession.read.parquet(path)
     # Scores are whole numbers: count each, and rank documents within theirs only.
     each = if_small(scored.where("long").groupBy("score").agg(F.count("*").alias("n")))
     better = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
@@ -181,7 +185,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 25, least_words:
     place = F.row_number().over(Window.partitionBy("long", "score").orderBy("doc_id", "n_features"))
     rank = F.when(F.col("long"), F.col("before") + place)
     most = drawn.first()[0]
-    return (scored.join(F.broadcast(before), ["long", "score"], "left")
+    return (scored.join(before, ["long", "score"], "left")
             .withColumn("rank", rank)
             .select("doc_id", "n_features", "weight", "score",
                     F.when(F.col("rank") <= most, F.col("rank")).alias("rank")))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from meterflow.llm import subwords
 from meterflow.llm import textbytes as tb
 
+#: Text bytes that a task encodes in one go; what it needs besides is some 40 times as much.
+_ENCODED = 1 << 20
 PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
                 "offset long, ids binary")
 
@@ -91,7 +93,7 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int
         held: list[tuple] = []
         waiting = 0
         for batch in batches:
-            for i, j in tb.row_ranges(batch.column(1)):
+            for i, j in tb.row_ranges(batch.column(1), _ENCODED):
                 full: list[tuple] = []
                 for doc, ids in _documents(batch.slice(i, j - i), tokenizer_file, end_id):
                     whole = len(ids) // capacity * capacity
@@ -111,12 +113,13 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int
                     yield _rows(full)
         if held:
             yield _rows(_fill(held, capacity, sequence)[0])
+        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(task, PIECE_SCHEMA)
 
 
 def _documents(batch: pa.RecordBatch, tokenizer_file: str, end_id: int):
-    ids, bounds = subwords.encoder(tokenizer_file).encode(batch.column(1))
+    ids, bounds = subwords.encoder(tokenizer_file, special=True).encode(batch.column(1))
     for k, doc in enumerate(batch.column(0).to_pylist()):
         yield doc, np.append(ids[bounds[k]:bounds[k + 1]], ids.dtype.type(end_id)).astype("<u4")
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import classifier, decontaminate, importance, lm_scores, packing, quality
+from meterflow.llm import alignment, classifier, decontaminate, importance, lm_scores, packing, quality
 from meterflow.llm import secret_scan, sharding, simhash
 from meterflow.llm import suffixes, token_counts, token_files
 from meterflow.session import read_table, scratch_dir
@@ -118,3 +118,12 @@ def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
     return importance.resample(read_table(spark, folder, "documents"),
                                read_table(spark, folder, "benchmark")).select(
         "doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
+
+
+def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the ids of two tokenizers line up in every document."""
+    tables = os.environ["TOKENIZER_DIR"]
+    documents, _ = alignment.align(read_table(spark, folder, "documents"), tokenizer_file(),
+                                   os.path.join(tables, "piece_bpe_32k.model"))
+    return documents.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                            "groups_sha256")

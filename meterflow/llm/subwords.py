@@ -19,7 +19,7 @@ from meterflow.llm import textbytes as tb
 
 #: Different stretches kept at a time.
 _ROOM = 3 << 19
-_encoders: dict[str, "SubwordEncoder"] = {}
+_encoders: dict[tuple[str, bool], "SubwordEncoder"] = {}
 
 #: Last byte, and the byte before it, of the white space outside ASCII:
 #: U+0085, U+00A0, U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F, U+3000.
@@ -37,26 +37,34 @@ _SHOWN = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*_PRINTS}))}
 _SPACE = chr(_SHOWN[32])
 
 
-def encoder(tokenizer_file: str) -> "SubwordEncoder":
+def byte_characters() -> dict[int, str]:
+    """The character that the file writes for each byte."""
+    return {b: chr(_SHOWN.get(b, b)) for b in range(256)}
+
+
+def encoder(tokenizer_file: str, special: bool = False) -> "SubwordEncoder":
     """The encoder of a vocabulary file, kept for later tasks of the same Python worker."""
-    if tokenizer_file not in _encoders:
-        _encoders[tokenizer_file] = SubwordEncoder(tokenizer_file)
-    return _encoders[tokenizer_file]
+    if (tokenizer_file, special) not in _encoders:
+        _encoders[tokenizer_file, special] = SubwordEncoder(tokenizer_file, special)
+    return _encoders[tokenizer_file, special]
 
 
 class SubwordEncoder:
     """Encodes Arrow columns of text with a byte-level BPE file of the tokenizers library.
 
     Stretches already encoded stay in a hash table of fixed size, which is
-    emptied when it fills up.
+    emptied when it fills up.  With ``special``, the string of a special token in a
+    text becomes that token's id, as is the library's default; else it is plain text.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, special: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special
+        added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(map(re.escape, added))) if special and added else None
         size = self.tokenizer.get_vocab_size()
         #: How many bytes each id stands for; the file writes a byte as one character.
         self.id_bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)],
@@ -102,6 +110,12 @@ class SubwordEncoder:
                               & ~space[1:] & ~_LEAD[data[1:]]) + 1
         begins[1:] |= _LETTER[data[:-1]] & _SIGN[data[1:]]
         begins[line] = True
+        for found in self.special.finditer(data) if self.special else ():
+            a, b = found.span()
+            if np.searchsorted(bounds, a, "right") == np.searchsorted(bounds, b - 1, "right"):
+                begins[a:b] = False
+                begins[a] = True
+                begins[b:b + 1] = True
         starts = np.flatnonzero(begins)
         return starts, np.append(starts[1:], len(data))
 

@@ -22,9 +22,9 @@ from meterflow.llm import textbytes as tb
 #: Every difference modulo 7 is one between two of these.
 PERIOD, COVER = 7, (0, 1, 3)
 #: Text bytes whose suffixes make up a bucket, on average.
-BUCKET_BYTES = 1 << 24
+BUCKET_BYTES = 1 << 23
 #: Suffixes sorted together; a bucket has more only if they all begin alike.
-SORTED_AT_ONCE = 1 << 20
+SORTED_AT_ONCE = 1 << 19
 _BLOCK = 1 << 19
 _GRAM = 20
 _WHERE = (1 << 20) - 1
@@ -199,6 +199,7 @@ def _blobs(held: list[tuple], buckets: int) -> Iterator[pa.RecordBatch]:
     by = np.argsort(bucket, kind="stable")
     cuts = np.flatnonzero(np.append(True, np.diff(bucket[by]) != 0)).tolist() + [len(by)]
     packed = pa.ipc.IpcWriteOptions(compression="zstd")
+    small = pa.Codec("zstd", 3)
     numbers, blobs = [], []
     for a, b in zip(cuts[:-1], cuts[1:]):
         own = by[a:b]
@@ -212,8 +213,8 @@ def _blobs(held: list[tuple], buckets: int) -> Iterator[pa.RecordBatch]:
             out.write_batch(rows)
         numbers.append(int(bucket[own[0]]))
         blobs.append((sink.getvalue().to_pybytes(),
-                      pa.compress(text[tb.runs(begins[own], sizes[own])].tobytes(), "zstd",
-                                  asbytes=True), int(sizes[own].sum())))
+                      small.compress(text[tb.runs(begins[own], sizes[own])].tobytes(), asbytes=True),
+                      int(sizes[own].sum())))
     rows, texts, lengths = zip(*blobs)
     yield pa.record_batch({"bucket": pa.array(numbers, pa.int32()), "runs": pa.array(rows, pa.binary()),
                            "text": pa.array(texts, pa.binary()), "length": pa.array(lengths, pa.int64())})
@@ -273,11 +274,22 @@ def _key_ranges(key: np.ndarray, again: np.ndarray, number: np.ndarray,
         yield own[a:b]
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as short as they get, as they are shuffled next."""
+    small = pa.Codec("zstd", 3)
+    for batch in batches:
+        texts = [(t.as_py() or "").encode() for t in batch.column("text")]
+        yield batch.drop_columns("text").append_column(
+            "packed", pa.array([small.compress(t, asbytes=True) for t in texts], pa.binary())).append_column(
+            "size", pa.array(map(len, texts), pa.int64()))
+
+
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for text, cuts in zip(batch.column("text"), batch.column("cuts").to_pylist()):
-            text = (text.as_py() or "").encode()
+        for text, size, cuts in zip(batch.column("packed"), batch.column("size").to_pylist(),
+                                    batch.column("cuts").to_pylist()):
+            text = pa.decompress(text.as_buffer(), size, "zstd", asbytes=True)
             spans: list[list[int]] = []
             for cut in sorted((c["start"], c["stop"]) for c in cuts or ()):
                 if spans and cut[0] <= spans[-1][1]:
@@ -310,7 +322,7 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
 
     Work is bounded by suffix buckets of about ``BUCKET_BYTES`` of text each.  Copies
     within a task's input leave it once, so a passage repeated everywhere sends
-    at most one copy per 16 MB of text to its bucket.
+    at most one copy per 8 MB of text to its bucket.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans`` (start and
     stop, in bytes) and ``kept``, the remaining bytes, which may end within a
@@ -327,6 +339,8 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
             .groupBy("bucket")
             .applyInArrow(_sort_bucket(width), "doc long, twin long, start long, stop long")
             .groupBy("doc", "twin").agg(F.collect_list(F.struct("start", "stop")).alias("cuts")))
-    return texts.join(cuts, ["doc", "twin"], "left").select("doc_id", "text", "cuts").mapInArrow(
+    whole = texts.select("doc_id", "doc", "twin", "text").mapInArrow(
+        _packed, f"doc_id {dict(texts.dtypes)['doc_id']}, doc long, twin long, packed binary, size long")
+    return whole.join(cuts, ["doc", "twin"], "left").select("doc_id", "packed", "size", "cuts").mapInArrow(
         _without, "doc_id long, n_bytes long, n_removed long, "
                   "spans array<struct<start: long, stop: long>>, kept binary")

@@ -51,7 +51,7 @@ def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
 def count_ids(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """How often each id occurs in all texts: ``id`` and ``n``."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = subwords.encoder(tokenizer_file)
+        coder = subwords.encoder(tokenizer_file, special=True)
         total = np.zeros(len(coder.id_bytes), np.int64)
         for batch in batches:
             for i, j in tb.row_ranges(batch.column(0)):
@@ -82,7 +82,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
-        coder = subwords.encoder(tokenizer_file)
+        coder = subwords.encoder(tokenizer_file, special=True)
         for batch in batches:
             for i, j in tb.row_ranges(batch.column(1)):
                 own = batch.slice(i, j - i)
