@@ -169,3 +169,22 @@ def next_value(df: DataFrame, keys: Sequence[str], order: str, value: str,
     return (b.join(carry, [*keys, "_bucket"])
             .withColumn(name, F.coalesce(F.col(name), F.col("_carry")))
             .drop("_bucket", "_carry"))
+
+
+def neighbours(df: DataFrame, keys: Sequence[str], order: str, bucket: Column,
+               before: str, after: str) -> DataFrame:
+    """Add ``before`` and ``after``: ``order`` of the previous and the next row per key.
+
+    As ``previous_value`` and ``next_value``, with one window and one join for both.
+    """
+    keys = list(keys)
+    b = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(order)
+    b = b.withColumn(before, F.lag(order).over(w)).withColumn(after, F.lead(order).over(w))
+    ends = b.groupBy(*keys, "_bucket").agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
+    wb = Window.partitionBy(*keys).orderBy("_bucket")
+    ends = ends.select(*keys, "_bucket", F.lag("_last").over(wb).alias("_left"),
+                       F.lead("_first").over(wb).alias("_right"))
+    return (b.join(ends, [*keys, "_bucket"])
+            .withColumn(before, F.coalesce(before, "_left")).withColumn(after, F.coalesce(after, "_right"))
+            .drop("_bucket", "_left", "_right"))
