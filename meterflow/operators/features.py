@@ -58,17 +58,23 @@ def holiday_calendar(readings: DataFrame) -> DataFrame:
     return cal.holiday_dates(years).select("day", F.col("year").cast("int"))
 
 
-def occupancy_classes(daily: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Holiday flag and occupancy class of every meter day.
+def with_calendar_codes(daily: DataFrame, holidays: DataFrame) -> DataFrame:
+    """``daily`` with the holiday flag, occupancy class and weekday code of each day.
 
     The holiday table holds a few dates a year, so it is joined as a small
     broadcast side.
     """
     h = F.broadcast(holidays.select("day").distinct().withColumn("_h", F.lit(1)))
-    j = daily.join(h, "day", "left")
     is_h = F.col("_h").isNotNull()
-    return j.select("meter_id", "day", is_h.cast("int").alias("holiday"),
-                    cal.occupancy_class(F.col("day"), is_h).cast("int").alias("occupancy"))
+    return (daily.join(h, "day", "left")
+            .withColumn("holiday", is_h.cast("int"))
+            .withColumn("occupancy", cal.occupancy_class(F.col("day"), is_h).cast("int"))
+            .withColumn("weekday_code", cal.weekday_code(F.col("day")).cast("int")).drop("_h"))
+
+
+def occupancy_classes(daily: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Holiday flag and occupancy class of every meter day."""
+    return with_calendar_codes(daily, holidays).select("meter_id", "day", "holiday", "occupancy")
 
 
 def lag_features(daily: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -77,14 +83,10 @@ def lag_features(daily: DataFrame, holidays: DataFrame) -> DataFrame:
     The first 21 days of each meter lack a full set of lags and are dropped.
     """
     w = Window.partitionBy("meter_id").orderBy("day")
-    occ = occupancy_classes(daily, holidays)
-    base = daily.select("meter_id", "day", "value").join(occ, ["meter_id", "day"])
     lags = [F.lag("value", k).over(w).alias(f"lag_{k}") for k in range(1, N_LAGS + 1)]
-    full = base.select("meter_id", "day", "value", *lags, "holiday", "occupancy",
-                       F.row_number().over(w).alias("_rn"))
-    return (full.where(F.col("_rn") > N_LAGS)
-            .select("meter_id", "day", "value", *LAG_COLS, "holiday", "occupancy",
-                    cal.weekday_code(F.col("day")).cast("int").alias("weekday_code")))
+    full = with_calendar_codes(daily.select("meter_id", "day", "value"), holidays).select(
+        "meter_id", "day", "value", *lags, *CODE_COLS, F.row_number().over(w).alias("_rn"))
+    return full.where(F.col("_rn") > N_LAGS).select("meter_id", "day", "value", *LAG_COLS, *CODE_COLS)
 
 
 def feature_finite_report(features: DataFrame, strict: bool = False) -> DataFrame:

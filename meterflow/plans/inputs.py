@@ -45,12 +45,17 @@ def holidays(spark: SparkSession, base: str) -> DataFrame:
     return holiday_calendar(readings(spark, base))
 
 
-def features(spark: SparkSession, base: str) -> DataFrame:
-    """Features of daily totals, which are written once as they are read several times."""
-    from meterflow.operators.features import holiday_calendar, lag_features
+def written_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily totals written once, for jobs that go over them several times."""
     path = scratch_dir(spark, "daily")
     daily(spark, base).write.parquet(path)
-    days = spark.read.parquet(path)
+    return spark.read.parquet(path)
+
+
+def features(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast features of every meter day."""
+    from meterflow.operators.features import holiday_calendar, lag_features
+    days = written_daily(spark, base)
     return lag_features(days, holiday_calendar(days.where("n_obs > 0").select(days.day.alias("ts"))))
 
 
