@@ -141,8 +141,9 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: str, value: str,
     w = (Window.partitionBy(*keys, "_bucket").orderBy(order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     b = b.withColumn(name, F.last(value, ignorenulls=True).over(w))
-    last = (b.where(F.col(value).isNotNull()).groupBy(*keys, "_bucket")
-            .agg(F.max_by(F.col(value), F.col(order)).alias("_v")))
+    # A bucket without any value still passes on that of an earlier one.
+    known = F.when(F.col(value).isNotNull(), F.col(order))
+    last = b.groupBy(*keys, "_bucket").agg(F.max_by(F.col(value), known).alias("_v"))
     wb = (Window.partitionBy(*keys).orderBy("_bucket")
           .rowsBetween(Window.unboundedPreceding, -1))
     carry = last.select(*keys, "_bucket", F.last("_v", ignorenulls=True).over(wb).alias("_carry"))

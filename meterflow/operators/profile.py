@@ -226,6 +226,31 @@ def meter_completeness(daily: DataFrame) -> DataFrame:
                  F.sum("n_obs").cast("long").alias("readings")))
 
 
+def compare_consumption_years(daily: DataFrame, devices: DataFrame) -> DataFrame:
+    """Each month's use beside that of the year before, per meter, site and utility.
+
+    Only days with readings count whose meter also has readings 364 days earlier,
+    on the same weekday, so gaps and new meters distort nothing.  ``level`` names
+    what a row stands for; columns below it are null.
+    """
+    year_before = (Window.partitionBy("meter_id").orderBy(F.unix_date("day")).rangeBetween(-364, -364))
+    pairs = (daily.where(F.col("n_obs") > 0)
+             .withColumn("previous", F.max("value").over(year_before)).where("previous is not null"))
+    per_meter = (pairs.groupBy("meter_id", F.trunc("day", "month").alias("month"))
+                 .agg(F.count("*").alias("days"), F.sum("value").alias("value"),
+                      F.sum("previous").alias("previous"))
+                 .join(devices.select("meter_id", "site_id", "utility"), "meter_id", "left"))
+    none = F.lit(None).cast("string")
+    levels = F.array(*[F.struct(F.lit(name).alias("level"), site.alias("site"), meter.alias("meter"))
+                       for name, site, meter in (("meter", F.col("site_id"), F.col("meter_id")),
+                                                 ("site", F.col("site_id"), none), ("utility", none, none))])
+    return (per_meter.select("month", "utility", "days", "value", "previous", F.inline(levels))
+            .groupBy("month", "level", "utility", F.col("site").alias("site_id"), F.col("meter").alias("meter_id"))
+            .agg(F.count("*").alias("meters"), F.sum("days").alias("days"), F.sum("value").alias("value"),
+                 F.sum("previous").alias("previous"))
+            .withColumn("ratio", F.when(F.col("previous") != 0, F.col("value") / F.col("previous"))))
+
+
 def approx_reading_quantiles(readings: DataFrame, probs=None, accuracy: int = 10000) -> DataFrame:
     """Approximate percentiles per meter from mergeable sketches.
 

@@ -52,11 +52,17 @@ def written_daily(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def holidays_of(days: DataFrame) -> DataFrame:
+    """Holidays of the years in which daily totals have readings."""
+    from meterflow.operators.features import holiday_calendar
+    return holiday_calendar(days.where("n_obs > 0").select(days.day.alias("ts")))
+
+
 def features(spark: SparkSession, base: str) -> DataFrame:
     """Forecast features of every meter day."""
-    from meterflow.operators.features import holiday_calendar, lag_features
+    from meterflow.operators.features import lag_features
     days = written_daily(spark, base)
-    return lag_features(days, holiday_calendar(days.where("n_obs > 0").select(days.day.alias("ts"))))
+    return lag_features(days, holidays_of(days))
 
 
 def intervals(spark: SparkSession, base: str) -> DataFrame:

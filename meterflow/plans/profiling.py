@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators import profile
+from meterflow.operators import alerts, profile
 from meterflow.operators.dynamics import seasonal_decomposition, stationarity_report
 from meterflow.operators.gaps import reading_gap_periods
 from meterflow.plans import inputs
@@ -188,3 +188,26 @@ def decomposed_days(spark: SparkSession, base: str) -> DataFrame:
 
 def stationarity(spark: SparkSession, base: str) -> DataFrame:
     return stationarity_report(inputs.daily(spark, base))
+
+
+def _saved(rows: DataFrame, label: str) -> DataFrame:
+    path = scratch_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Write the table of periods in which a meter never stood still; return it."""
+    return _saved(alerts.find_leaks(inputs.written_readings(spark, base)), "leaks")
+
+
+def unusual_days(spark: SparkSession, base: str) -> DataFrame:
+    """Write the table of days with unusual consumption; return it."""
+    days = inputs.written_daily(spark, base)
+    return _saved(alerts.unusual_days(days, inputs.holidays_of(days)), "unusual-days")
+
+
+def year_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Write the table that compares each month with the year before; return it."""
+    return _saved(profile.compare_consumption_years(inputs.daily(spark, base), inputs.devices(spark, base)),
+                  "year-comparison")
