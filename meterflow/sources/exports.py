@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from meterflow.session import scratch_dir
+
 # Day-first date patterns: with a time of day first, then a bare date.
 DATE_TIME_PATTERN = "d/M/yyyy H:m:s"
 DATE_PATTERN = "d/M/yyyy"
@@ -46,15 +48,21 @@ def parse_export_rows(exports: DataFrame) -> DataFrame:
 
 def accepted_rows(exports: DataFrame) -> DataFrame:
     """Accepted export rows, repeats and revisions included."""
-    return (parse_export_rows(exports).where(F.col("reason").isNull())
-            .select("meter_id", "export_id", "line_no", "ts", "value"))
+    return _accepted(parse_export_rows(exports))
 
 
 def rejected_rows(exports: DataFrame) -> DataFrame:
     """The quarantine: rows that do not parse, with their reason."""
-    return (parse_export_rows(exports).where(F.col("reason").isNotNull())
-            .select("meter_id", "export_id", "line_no", "date_text",
-                    "value_text", "reason"))
+    return _rejected(parse_export_rows(exports))
+
+
+def _accepted(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNull()).select("meter_id", "export_id", "line_no", "ts", "value")
+
+
+def _rejected(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNotNull()).select(
+        "meter_id", "export_id", "line_no", "date_text", "value_text", "reason")
 
 
 def latest_readings(accepted: DataFrame) -> DataFrame:
@@ -73,18 +81,34 @@ def load_consumption_exports(exports: DataFrame, strict: bool = False) -> DataFr
 
     With ``strict`` the job fails when any row has a bad date.
     """
+    parsed = parse_export_rows(exports)
     if strict:
-        bad = parse_export_rows(exports).where(F.col("reason") == "bad_date").limit(1).count()
-        if bad:
-            raise BadDatesError("export rows with unparsable dates found")
-    return latest_readings(accepted_rows(exports))
+        _refuse_bad_dates(parsed)
+    return latest_readings(_accepted(parsed))
+
+
+def _refuse_bad_dates(parsed: DataFrame) -> None:
+    if parsed.where(F.col("reason") == "bad_date").limit(1).count():
+        raise BadDatesError("export rows with unparsable dates found")
 
 
 def write_readings(exports: DataFrame, out_path: str, quarantine_path: str,
                    strict: bool = False) -> None:
-    """Write the readings table and the quarantine of rejected rows."""
-    load_consumption_exports(exports, strict).write.parquet(out_path)
-    rejected_rows(exports).write.parquet(quarantine_path)
+    """Write the readings table and the quarantine of rejected rows.
+
+    Rows are parsed once, into a table that both are taken from.
+    """
+    path = scratch_dir(exports.sparkSession, "parsed-exports")
+    parsed = parse_export_rows(exports)
+    # texts are kept of rejected rows only
+    bad = F.col("reason").isNotNull()
+    parsed.select("meter_id", "export_id", "line_no", "ts", "value", "reason",
+                  *(F.when(bad, F.col(c)).alias(c) for c in ("date_text", "value_text"))).write.parquet(path)
+    parsed = exports.sparkSession.read.parquet(path)
+    if strict:
+        _refuse_bad_dates(parsed)
+    latest_readings(_accepted(parsed)).write.parquet(out_path)
+    _rejected(parsed).write.parquet(quarantine_path)
 
 
 def series_points(exports: DataFrame) -> DataFrame:
