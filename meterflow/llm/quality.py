@@ -94,26 +94,38 @@ BASIC_RULES = (
 )
 
 
-def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = 1000) -> list[Rule]:
+def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = 4000) -> list[Rule]:
     """Rules by how much they reject for the time they take, most first.
 
-    Both are measured on up to ``sample_rows`` documents.  The order decides only
-    how much work the cascade saves, never which documents pass.
+    Both are measured on about ``sample_rows`` random documents, which stay where
+    they are read.  The time of a job that tests nothing is taken off, and the
+    faster of two runs counts.  The order decides only how much work the cascade
+    saves, never which documents pass.
     """
+    share = min(1.0, sample_rows / max(1, docs.count()))
     text = F.coalesce("text", F.lit("")).alias("text")
-    sample = docs.select(text, words_of(text).alias("words")).limit(sample_rows).persist()
+    sample = docs.select("text").sample(share, seed=1).select(text, words_of(text).alias("words")).persist()
     total = max(1, sample.count())
+
+    def measure(fails: Callable[[Column, Column], Column]) -> tuple[float, int]:
+        runs = []
+        for _ in range(2):
+            start = time.monotonic()
+            failed = sample.where(fails(F.col("text"), F.col("words"))).count()
+            runs.append((time.monotonic() - start, failed))
+        return min(runs)
+
+    idle, _ = measure(lambda text, words: F.size(words) < 0)
     gain = {}
     for rule in rules:
-        start = time.monotonic()
-        failed = sample.where(rule.fails(F.col("text"), F.col("words"))).count()
-        gain[rule.name] = (failed + 0.5) / total / (time.monotonic() - start)
+        seconds, failed = measure(rule.fails)
+        gain[rule.name] = (failed + 0.5) / total / max(seconds - idle, 0.001)
     sample.unpersist()
     return sorted(rules, key=lambda r: -gain[r.name])
 
 
 def judge(docs: DataFrame, rules: Sequence[Rule] = BASIC_RULES + SHAPE_RULES,
-          sample_rows: int = 1000) -> DataFrame:
+          sample_rows: int = 4000) -> DataFrame:
     """Add ``kept`` to ``docs``: whether no rule rejects the whole text.
 
     ``docs`` needs ``text``; other columns stay, but one called ``kept`` is
