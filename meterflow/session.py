@@ -40,9 +40,9 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
     The location comes from ``spark.checkpoint.dir`` as set on the session, or
-    the context's checkpoint directory.  Without either it lies in the
-    warehouse, which all executors share as well.  A run-unique suffix keeps
-    concurrent and repeated runs apart.
+    the context's checkpoint directory.  Without either it lies in the warehouse,
+    which must then be a folder that all executors reach.  A run-unique suffix
+    keeps concurrent and repeated runs apart.
     """
     base = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
             or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch")
