@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from meterflow.llm import textbytes as tb
 
 TARGETS = ("quality", "toxic")
+#: Metadata values are hashed to so many features, and sources to so many groups.
+ABOUT, GROUPS = 512, 8
 _INSIDE = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 _SIGNS = np.isin(np.arange(256), [*b"#*$%&|<>!"])
 _OPENING = 6  #: bytes; words that share them share a feature
@@ -57,52 +59,85 @@ def chance(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def fit(x: np.ndarray, y: np.ndarray, decay: float = 1e-4, steps: int = 300) -> np.ndarray:
-    """Logistic regression by accelerated gradient descent; the last weight is the constant."""
+def fit(x: np.ndarray, y: np.ndarray, counts: np.ndarray | None = None, decay: float = 1e-4,
+        steps: int = 300) -> np.ndarray:
+    """Logistic regression by accelerated gradient descent; the last weight is the constant.
+
+    ``counts`` says how many documents each row stands for, by default one.
+    """
+    counts = np.ones(len(y), "f4") if counts is None else counts.astype("f4")
+    total, ones = counts.sum(), (counts * y).sum()
     w = np.zeros(x.shape[1] + 1, "f4")
-    w[-1] = np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))
-    if not 0 < y.sum() < len(y):
+    w[-1] = np.log((ones + 0.5) / (total - ones + 0.5))
+    if not 0 < ones < total:
         return w
     rate = 4 / (1 + np.einsum("ij,ij->i", x, x).mean())
     last = w.copy()
     for k in range(steps):
         ahead = w + k / (k + 3) * (w - last)
-        off = (chance(x @ ahead[:-1] + ahead[-1]) - y).astype("f4")
-        slope = np.append(off @ x / len(y) + decay * ahead[:-1], off.mean())
+        off = (counts * (chance(x @ ahead[:-1] + ahead[-1]) - y)).astype("f4")
+        slope = np.append(off @ x / total + decay * ahead[:-1], off.sum() / total)
         last, w = w, ahead - np.float32(rate) * slope
     return w
 
 
-def co_train(views: list[np.ndarray], y: np.ndarray, rounds: int = 3,
-             sure: float = 0.98) -> tuple[list[View], np.ndarray]:
-    """Fit a model on each view and weights that join them.
+def limits(margin: np.ndarray, y: np.ndarray, right: float = 0.95, least: int = 20) -> tuple[float, float]:
+    """Margins up to which a view may call a document 0, and from which 1.
 
-    ``y`` is 0, 1 or, for rows without a label, NaN.  In each round a view labels
-    the rows of which it is at least ``sure``, for the other view to learn from.
-    Every fifth labelled row is kept from this, to calibrate both views and to
-    find how much each counts.
+    Beyond them it has been ``right`` that often on at least ``least`` labelled rows.  It
+    never calls a document by the less likely class.
     """
-    labelled = np.flatnonzero(~np.isnan(y))
-    checked, learned = labelled[::5], np.setdiff1d(labelled, labelled[::5])
-    free = np.flatnonzero(np.isnan(y))
-    told = [(np.zeros(0, int), np.zeros(0))] * 2
-    for k in range(rounds):
-        models = [View(fit(x[np.append(learned, rows)], np.append(y[learned], given)))
-                  for x, (rows, given) in zip(views, told)]
-        if k < rounds - 1:
-            p = [chance(m.margin(x[free])) for m, x in zip(models, views)]
-            told = [(free[s := np.maximum(q, 1 - q) >= sure], (q[s] > 0.5).astype(float))
-                    for q in p[::-1]]
-    for m, x in zip(models, views):
-        m.slope, m.shift = map(float, fit(m.margin(x[checked])[:, None] / 4, y[checked]))
-        m.slope /= 4
-    joined = fit(np.stack([m.margin(x[checked]) for m, x in zip(models, views)], 1) / 4, y[checked])
-    joined[:2] /= 4
-    return models, joined
-
-
-def classify(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000,
-             free_rows: int = 5_000, words: int = 800) -> DataFrame:
+    found = []
+    for sign, own in ((1, 1 - y), (-1, y)):
+        order = np.argsort(sign * margin, kind="stable")
+        good = np.cumsum(own[order]) >= right * np.arange(1, len(y) + 1)
+        good[:least - 1] = False
+        good[:-1] &= np.diff(margin[order]) != 0  # equal margins are called alike
+        ends = np.flatnonzero(good)
+        found.append(margin[order[ends[-1]]] if len(ends) else -sign * np.inf)
+    return min(float(found[0]), 0.0), max(float(found[1]), 0.0)
+
+
+class Pair:
+    """The two views of one target, trained on labelled rows and on what they told each other."""
+
+    def __init__(self, views: list[np.ndarray], y: np.ndarray):
+        labelled = np.flatnonzero(~np.isnan(y))
+        #: Every fifth labelled row is kept apart, to find how far a view can be
+        #: trusted and how much it counts.
+        self.checked, self.learned = labelled[::5], np.setdiff1d(labelled, labelled[::5])
+        self.views, self.y = views, y
+        self.train([None, None])
+
+    def train(self, told: list[tuple[np.ndarray, np.ndarray, np.ndarray] | None]) -> None:
+        """Fit both views; ``told`` has each one's further rows, their labels and counts.
+
+        Together these weigh no more than a third of the labelled rows.
+        """
+        self.models = []
+        for x, more in zip(self.views, told):
+            rows, y, counts = x[self.learned], self.y[self.learned], np.ones(len(self.learned))
+            if more is not None and more[2].sum():
+                share = min(1.0, len(y) / 3 / more[2].sum())
+                rows, y = np.concatenate([rows, more[0].astype("f4")]), np.append(y, more[1])
+                counts = np.append(counts, share * more[2])
+            self.models.append(View(fit(rows, y, counts)))
+        self.limits = [limits(m.margin(x[self.checked]), self.y[self.checked])
+                       for m, x in zip(self.models, self.views)]
+
+    def join(self) -> tuple[list[View], np.ndarray]:
+        """Both views, calibrated, and the weights that join them."""
+        y, own = self.y[self.checked], [x[self.checked] for x in self.views]
+        for m, x in zip(self.models, own):
+            m.slope, m.shift = map(float, fit(m.margin(x)[:, None] / 4, y))
+            m.slope /= 4
+        joined = fit(np.stack([m.margin(x) for m, x in zip(self.models, own)], 1) / 4, y)
+        joined[:2] /= 4
+        return self.models, joined
+
+
+def classify(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000, words: int = 800,
+             rounds: int = 3) -> DataFrame:
     """Score every whole document for quality and toxicity.
 
     ``docs`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``,
@@ -110,8 +145,9 @@ def classify(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000,
     columns are ignored.  One view sees the text: its shape and the ``words``
     words and openings of words that tell most about the labels.  The other sees
     language, source and length.  They are trained on the driver on features of
-    at most ``labelled_rows`` labelled documents, and as ``free_rows`` others that
-    they label for each other; all documents are scored.
+    at most ``labelled_rows`` labelled documents.  Between ``rounds`` each view labels
+    all other documents that it is sure of for the other to learn from; tasks
+    sum these up by class and source, so the driver gets as few rows from any corpus.
 
     Returns one row per input row: ``doc_id``, ``quality`` and ``toxic`` (chances),
     and ``kept``: likely of good quality and not toxic.  Null texts count as
@@ -119,52 +155,118 @@ def classify(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000,
     even chances and is kept.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                       F.concat(F.lit("lang "), F.coalesce("lang", F.lit("-"))).alias("lang"),
-                       F.concat(F.lit("source "), F.coalesce("source", F.lit("-"))).alias("source"),
-                       F.concat(F.lit("size "), F.coalesce(F.floor(F.log2(F.col("n_chars") + 1)),
-                                                           F.lit(-1))).alias("size"))
-    some = lambda rows, n: rows.orderBy(F.xxhash64("doc_id")).limit(n)
+    value = lambda name, c: F.concat(F.lit(f"{name} "), F.coalesce(c.cast("string"), F.lit("-")))
+    about = F.array(*[(F.crc32(v) % ABOUT).cast("int") for v in (
+        value("source", F.col("source")), value("lang", F.col("lang")),
+        value("size", F.floor(F.log2(F.col("n_chars") + 1))))])
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", about.alias("about"))
     known = labels.where("doc_id is not null").groupBy("doc_id").agg(
         *(F.max(F.col(t).cast("int")).alias(t) for t in TARGETS))
-    free = some(docs.select("doc_id").join(known, "doc_id", "left_anti"), free_rows).select(
-        "doc_id", *(F.lit(None).cast("int").alias(t) for t in TARGETS))
-    drawn = docs.join(F.broadcast(some(known, labelled_rows).unionByName(free)), "doc_id")
+    some = known.orderBy(F.xxhash64("doc_id")).limit(labelled_rows)
+    drawn = docs.join(F.broadcast(some), "doc_id")
 
     keys = np.sort(_telling(drawn, words))
-    names = _names(drawn)
-    rows = drawn.select("text", "lang", "source", "size", *TARGETS).mapInArrow(
-        _features(keys, names), "seen array<int>, shape array<float>, about array<int>, "
-                                "quality int, toxic int").toArrow()
+    rows = drawn.select("doc_id", "text", "about", *TARGETS).mapInArrow(
+        _features(keys), "doc_id long, seen array<int>, shape array<float>, about array<int>, "
+                         "quality int, toxic int").toArrow()
     views = [np.hstack([_dense(rows["seen"], len(keys)), _matrix(rows["shape"], 7)]),
-             _dense(rows["about"], len(names))]
-    models = [co_train(views, rows[t].to_numpy().astype(float)) for t in TARGETS]
-    shared = spark.sparkContext.broadcast((keys, names, models))
+             _dense(rows["about"], ABOUT)]
+    pairs = [Pair(views, rows[t].to_numpy().astype(float)) for t in TARGETS]
+    for _ in range(rounds - 1):
+        told = _exchange(docs, rows["doc_id"].to_numpy(), keys, pairs)
+        for pair, own in zip(pairs, told):
+            pair.train(own)
+    shared = spark.sparkContext.broadcast((keys, [pair.join() for pair in pairs]))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, names, models = shared.value
-        for whole in batches:
-            for i, j in tb.row_ranges(whole.column(1)):
-                batch = whole.slice(i, j - i)
-                text, word, shape = _seen(batch.column(1), keys)
-                about = _about(batch.columns[2:5], names)
-                scores = []
-                for (content, page), joined in models:
-                    w = content.weights
-                    own = (np.bincount(text, weights=w[word], minlength=j - i)
-                           + shape @ w[len(keys):-1] + w[-1])
-                    own = content.slope * own + content.shift
-                    page_w = np.append(page.weights[:-1], 0)
-                    other = page.slope * (page_w[about].sum(1) + page.weights[-1]) + page.shift
-                    scores.append(chance(joined[0] * own + joined[1] * other + joined[2]))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), *(pa.array(s.astype(float)) for s in scores)],
-                    ["doc_id", *TARGETS])
+        keys, models = shared.value
+        for batch, seen, about in _read(batches, keys):
+            scores = []
+            for own, joined in models:
+                content, page = _margins(own, len(keys), seen, about)
+                scores.append(chance(joined[0] * content + joined[1] * page + joined[2]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array(s.astype(float)) for s in scores)], ["doc_id", *TARGETS])
 
     return docs.mapInArrow(task, "doc_id long, quality double, toxic double").withColumn(
         "kept", (F.col("quality") >= 0.5) & (F.col("toxic") <= 0.5))
 
 
+def _read(batches: Iterator[pa.RecordBatch], keys: np.ndarray):
+    """Ranges of rows with ``doc_id``, ``text`` and ``about``, and both views' features."""
+    for whole in batches:
+        for i, j in tb.row_ranges(whole.column(1)):
+            batch = whole.slice(i, j - i)
+            yield batch, _seen(batch.column(1), keys), batch.column(2).flatten().to_numpy().reshape(-1, 3)
+
+
+def _margins(models: list[View], n_keys: int, seen: tuple[np.ndarray, np.ndarray, np.ndarray],
+             about: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    (text, word, shape), (content, page) = seen, models
+    w = content.weights
+    own = np.bincount(text, weights=w[word], minlength=len(about)) + shape @ w[n_keys:-1] + w[-1]
+    # A value counts once, also where two of a row's share a number.
+    fresh = np.stack([np.ones(len(about), bool), about[:, 1] != about[:, 0],
+                      (about[:, 2] != about[:, 0]) & (about[:, 2] != about[:, 1])], 1)
+    other = (page.weights[:-1][about] * fresh).sum(1) + page.weights[-1]
+    return content.slope * own + content.shift, page.slope * other + page.shift
+
+
+def _exchange(docs: DataFrame, labelled: np.ndarray, keys: np.ndarray,
+              pairs: list[Pair]) -> list[list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """What the views tell each other about all documents but the ``labelled`` ones.
+
+    For each target and pupil: mean features of the documents that its teacher is
+    sure of, by class and group of sources, with the class and their number.
+    """
+    widths = [len(keys) + 7, ABOUT]
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (np.sort(labelled), keys, [(p.models, p.limits) for p in pairs]))
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labelled, keys, models = shared.value
+        # The last column counts documents.
+        sums = [[np.zeros((2 * GROUPS, n + 1)) for n in widths] for _ in models]
+        for batch, seen, about in _read(batches, keys):
+            text, word, shape = seen
+            free = ~np.isin(batch.column(0).fill_null(-1).to_numpy(), labelled)
+            for own, (views, bounds) in zip(sums, models):
+                for pupil, margin, (low, high) in zip((1, 0), _margins(views, len(keys), seen, about), bounds):
+                    one = margin >= high
+                    sure = free & (one != (margin <= low))
+                    cell = about[:, 0] % GROUPS * 2 + one
+                    into = own[pupil]
+                    np.add.at(into, (cell[sure], -1), 1)
+                    if pupil:
+                        for k in range(3):
+                            np.add.at(into, (cell[sure], about[sure, k]), 1)
+                    else:
+                        has = sure[text]
+                        np.add.at(into, (cell[text[has]], word[has]), 1)
+                        np.add.at(into[:, len(keys):-1], cell[sure], shape[sure])
+        for target, own in enumerate(sums):
+            for pupil, total in enumerate(own):
+                cell, column = np.nonzero(total)
+                yield pa.record_batch({
+                    "target": np.full(len(cell), target), "pupil": np.full(len(cell), pupil), "cell": cell,
+                    "column": column, "total": total[cell, column]})
+
+    place = ["target", "pupil", "cell", "column"]
+    found = docs.mapInArrow(task, ", ".join(f"{c} long" for c in place) + ", total double").groupBy(
+        *place).agg(F.sum("total").alias("total")).toArrow()  # as many rows as cells have features
+    sums = [[np.zeros((2 * GROUPS, n + 1)) for n in widths] for _ in pairs]
+    target, pupil, cell, column, total = (found[c].to_numpy() for c in (*place, "total"))
+    out = []
+    for t, own in enumerate(sums):
+        out.append([])
+        for v, whole in enumerate(own):
+            mine = (target == t) & (pupil == v)
+            whole[cell[mine], column[mine]] = total[mine]
+            used = np.flatnonzero(whole[:, -1])
+            out[t].append((whole[used, :-1] / whole[used, -1:], used % 2, whole[used, -1]))
+    return out
+
+
 def _telling(drawn: DataFrame, most: int) -> np.ndarray:
     """Keys whose presence says most about either label, by their chi-squared value."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,13 +298,6 @@ def _telling(drawn: DataFrame, most: int) -> np.ndarray:
     return np.unique(top[0].union(top[1]).toArrow().column(0).to_numpy().view(np.uint64))
 
 
-def _names(drawn: DataFrame, most: int = 500) -> dict[str, int]:
-    """The most frequent values of the metadata, numbered."""
-    value = F.explode(F.array("lang", "source", "size")).alias("value")
-    top = drawn.select(value).groupBy("value").count().orderBy(F.desc("count"), "value").limit(most)
-    return {r.value: i for i, r in enumerate(top.collect())}
-
-
 def _seen(texts: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's row and place in ``keys`` of every chosen key that it has, once."""
     text, key, shape = read_text(texts)
@@ -216,24 +311,15 @@ def _seen(texts: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return pair // len(keys), pair % len(keys), shape
 
 
-def _about(columns: list[pa.Array], names: dict[str, int]) -> np.ndarray:
-    """Numbers of a row's metadata values; unknown ones get the number after the last."""
-    return np.array([[names.get(v, len(names)) for v in c.to_pylist()] for c in columns]).T
-
-
-def _features(keys: np.ndarray, names: dict[str, int]):
+def _features(keys: np.ndarray):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for i, j in tb.row_ranges(whole.column(0)):
-                batch = whole.slice(i, j - i)
-                text, word, shape = _seen(batch.column(0), keys)
-                ends = np.searchsorted(text, np.arange(j - i + 1))
-                seen = [word[s:e] for s, e in zip(ends, ends[1:])]
-                about = _about(batch.columns[1:4], names)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(seen, pa.list_(pa.int32())), pa.array(list(shape), pa.list_(pa.float32())),
-                    pa.array(list(about), pa.list_(pa.int32())), *batch.columns[4:]],
-                    ["seen", "shape", "about", *TARGETS])
+        for batch, (text, word, shape), about in _read(batches, keys):
+            ends = np.searchsorted(text, np.arange(len(about) + 1))
+            seen = [word[s:e] for s, e in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array(seen, pa.list_(pa.int32())),
+                pa.array(list(shape), pa.list_(pa.float32())), pa.array(list(about), pa.list_(pa.int32())),
+                *batch.columns[3:]], ["doc_id", "seen", "shape", "about", *TARGETS])
 
     return task
 
