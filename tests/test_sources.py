@@ -77,3 +77,12 @@ def test_settings_defaults_and_no_credentials(spark):
     cols = " ".join(load_meter_settings(df).columns)
     assert "ssid" not in cols and "password" not in cols
     assert not any("pw-x" in str(v) for r in out.values() for v in r)
+
+
+def test_conflicts_are_not_aggregated_before_rows_are_dealt(spark):
+    found = ex.export_duplicate_conflicts(spark.createDataFrame(
+        [("A", "1", 1, "01/05/2024", "1,5"), ("A", "2", 1, "01/05/2024", "2"), ("A", "2", 2, "02/05/2024", "2")], ESCHEMA))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    before = plan[plan.rindex("Exchange"):]
+    assert "Aggregate" not in before and "Expand" not in before
+    assert [tuple(r)[2:] for r in found.collect()] == [(2, 2, 2, 1.5, 2.0, 2.0)]
