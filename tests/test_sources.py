@@ -86,3 +86,10 @@ def test_conflicts_are_not_aggregated_before_rows_are_dealt(spark):
     before = plan[plan.rindex("Exchange"):]
     assert "Aggregate" not in before and "Expand" not in before
     assert [tuple(r)[2:] for r in found.collect()] == [(2, 2, 2, 1.5, 2.0, 2.0)]
+
+
+def test_rows_are_parsed_once_when_filtered(spark):
+    rows = ex.accepted_rows(spark.createDataFrame([("A", "1", 1, "01/05/2024", "1,5")], ESCHEMA))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(ex.DATE_TIME_PATTERN) == 1
+    assert rows.first().value == 1.5
