@@ -21,6 +21,10 @@ from meterflow.llm import textbytes as tb
 BLOCK, CONTEXT = 64, 256
 #: Bound of each query and key weight, so that no exponential overflows.
 _MOST = np.float32(2.6)
+#: Pairs of positions weighed at once: few enough for a core's cache.
+_AT_ONCE = 1 << 18
+#: How many of these lots make one step along the gradient.
+_LOTS = 4
 
 
 class Pairs:
@@ -115,7 +119,7 @@ class Model:
         ahead = tb.runs(np.zeros(len(sizes), np.int64), blocks) * BLOCK
         first, stop = np.repeat(begins, blocks) + ahead, np.repeat(begins + sizes, blocks)
         seen = np.minimum(ahead, self.context)
-        step = max(1, (1 << 18) // (BLOCK * len(self.near)))
+        step = max(1, _AT_ONCE // (BLOCK * len(self.near)))
         for before in np.unique(seen).tolist():
             own = np.flatnonzero(seen == before)
             for i in range(0, len(own), step):
@@ -144,43 +148,66 @@ class Model:
         each id's share in them.
         """
         n = len(self.key)
-        coded = np.where(windows < 0, n - 1, self.row[windows])
-        wide = lambda x: x.reshape(-1, x.shape[-1])
-        size = 2048 // BLOCK
-        for i in range(0, len(coded), size):
-            seen, target = coded[i:i + size, :-1], coded[i:i + size, -BLOCK:]
-            here = seen[:, -BLOCK:]
-            look, mean, share = self.weigh(seen)
-            look /= mean[..., -1:]
-            mix = self.mix.take(target, 0)
-            mix[..., 1] = follows[i:i + size]
-            real = (target < n - 1)[..., None]
-            joint = share * mix + np.float32(1e-30)
-            owed = joint / joint.sum(-1, keepdims=True) * real
-            off = share * real - owed
-            level = (off * mean[..., :-1]).sum(-1, keepdims=True)
-            pull = np.concatenate([off, -level], -1) @ self.value.take(seen, 0).transpose(0, 2, 1)
-            pull *= look
-            queries, keys = self.query.take(here, 0)[..., :-1], self.key.take(seen, 0)[..., :-1]
-            self._step(0, ("query", "own"), here, wide(pull @ keys), wide(off), rate)
-            self._step(1, ("key", "value"), seen, wide(pull.transpose(0, 2, 1) @ queries),
-                       wide(look.transpose(0, 2, 1) @ off), rate)
-            slope = np.bincount(self.back.ravel(), pull.sum(0).ravel(), len(self.near))
+        coded = np.where(windows < 0, self.row.dtype.type(n - 1), self.row[windows])
+        # A window that begins with its text has padding first, which needn't be looked at.
+        padding = (windows[:, :self.context] < 0).sum(1) // BLOCK * BLOCK
+        parts = []
+        for skipped in np.unique(padding).tolist():
+            own = np.flatnonzero(padding == skipped)
+            size = max(1, _AT_ONCE // (BLOCK * (len(self.near) - skipped)))
+            parts += [(skipped, own[i:i + size]) for i in range(0, len(own), size)]
+        order = np.random.default_rng(len(parts)).permutation(len(parts))
+        for i in range(0, len(parts), _LOTS):
+            near, lots = np.zeros(self.bias.shape, "f4"), []
+            for skipped, own in (parts[k] for k in order[i:i + _LOTS]):
+                rows = coded[own, skipped:]
+                pull, *lot = self._slopes(rows[:, :-1], rows[:, -BLOCK:], follows[own])
+                near[:, skipped:] += pull
+                lots.append(lot)
+            seen, here, target, ahead, behind, owed = map(np.concatenate, zip(*lots))
+            self._step(0, ("query", "own"), here, ahead, rate)
+            self._step(1, ("key", "value"), seen, behind, rate)
+            slope = np.bincount(self.back.ravel(), near.ravel(), len(self.near))
             self.near_past += slope ** 2
             self.near -= rate * slope / np.sqrt(self.near_past)
             np.clip(self.near, -20, 20, out=self.near)
             self.pull_near()
-            self.held *= np.float32(0.99)
-            rows, (sums,) = _by_row(target, wide(owed))
+            self.held *= np.float32(0.99 ** (len(target) / 2048))
+            rows, sums = _by_row(target, owed)
             self.held[rows] += sums
             self.estimate()
         return np.bincount(coded[:, :-1].ravel(), minlength=n)
 
-    def _step(self, k: int, names: tuple[str, str], at: np.ndarray, *slopes_and_rate) -> None:
-        *slopes, rate = slopes_and_rate
-        rows, slopes = _by_row(at, *slopes)
-        for j, (name, slope) in enumerate(zip(names, slopes)):
-            self.past[rows, 2 * k + j] += (slope ** 2).mean(1)
+    def _slopes(self, seen: np.ndarray, target: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The slope of each place in ``bias``; the ids seen, scored from and scored; the slopes
+        of ``query`` with ``own`` and of ``key`` with ``value``; the ``target`` ids' shares in
+        the distributions."""
+        here = seen[:, -BLOCK:]
+        look, mean, share = self.weigh(seen)
+        mix = self.mix.take(target, 0)
+        mix[..., 1] = follows
+        real = (target < len(self.key) - 1)[..., None]
+        joint = share * mix + np.float32(1e-30)
+        owed = joint / joint.sum(-1, keepdims=True) * real
+        off = share * real - owed
+        level = (off * mean[..., :-1]).sum(-1, keepdims=True)
+        part = np.concatenate([off, -level], -1) / mean[..., -1:]
+        pull = part @ self.value.take(seen, 0).transpose(0, 2, 1)
+        pull *= look
+        queries, keys = self.query.take(here, 0)[..., :-1], self.key.take(seen, 0)[..., :-1]
+        ahead = np.concatenate([pull @ keys, off], -1)
+        behind = np.empty((*seen.shape, queries.shape[-1] + off.shape[-1]), "f4")
+        np.matmul(pull.transpose(0, 2, 1), queries, out=behind[..., :queries.shape[-1]])
+        np.matmul(look.transpose(0, 2, 1), part[..., :-1], out=behind[..., queries.shape[-1]:])
+        return (pull.sum(0), seen.ravel(), here.ravel(), target.ravel(),
+                *(x.reshape(-1, x.shape[-1]) for x in (ahead, behind, owed)))
+
+    def _step(self, k: int, names: tuple[str, str], at: np.ndarray, slopes: np.ndarray, rate: float) -> None:
+        """Move two tables, whose slopes lie side by side."""
+        rows, slopes = _by_row(at, slopes)
+        width = getattr(self, names[0]).shape[1] - 1
+        for j, (name, slope) in enumerate(zip(names, (slopes[:, :width], slopes[:, width:]))):
+            self.past[rows, 2 * k + j] += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
             table = getattr(self, name)
             moved = table[rows, :slope.shape[1]] - slope * (
                 rate / np.sqrt(self.past[rows, 2 * k + j]))[:, None]
@@ -222,11 +249,12 @@ class Model:
 _TABLES, _WHOLE = ("query", "key", "value", "own", "past"), ("held", "near", "near_past")
 
 
-def _by_row(at: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+def _by_row(at: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different rows in ``at`` and the sums of their ``values``."""
-    order = np.argsort(at.ravel(), kind="stable")
-    rows, first = np.unique(at.ravel()[order], return_index=True)
-    return rows, [np.add.reduceat(x[order], first, axis=0) for x in values]
+    order = np.argsort(at, kind="stable")
+    rows = at[order]
+    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    return rows[first], np.add.reduceat(values.take(order, 0), first, axis=0)
 
 
 def start(counts: np.ndarray, context: int = CONTEXT, parts: int = 8, width: int = 8,
@@ -234,7 +262,7 @@ def start(counts: np.ndarray, context: int = CONTEXT, parts: int = 8, width: int
     """A model that has learned nothing but ``counts``, each id's occurrences in the corpus."""
     random = np.random.default_rng(seed)
     known = np.flatnonzero(counts)
-    row = np.full(len(counts), len(known), np.int32)
+    row = np.full(len(counts), len(known), np.min_scalar_type(len(known) + 1))  # short ones sort faster
     row[known] = np.arange(len(known))
     n = len(known) + 2
     plain = np.append(counts[known], [0, 0]) + 0.5

@@ -21,8 +21,12 @@ END = 0
 HEAD_WORDS = 1_000_000
 #: The most pairs of ids whose counts are broadcast; the rest are joined.
 PAIRS = 2_000_000
-#: Times that the attention model learns from all windows.
+#: Parts of the windows; after each, the copies of the attention model are averaged.
 ROUNDS = 5
+#: The most ids of a text that are scored by one stored row.
+STRETCH = 16 * attention.BLOCK
+#: How windows are stored: neighbours share most of their ids, which zstd keeps once if they are plain.
+_STORED = {"compression": "zstd", "parquet.enable.dictionary#ids.list.element": "false"}
 _STEP = pa.list_(pa.struct({"a": pa.int64(), "b": pa.int64(), "gain": pa.float64()}))
 _MORE = "array<struct<place: bigint, share: float>>"
 _GATHERED = "kind string, a long, b long, n long, ids array<int>"
@@ -36,10 +40,9 @@ def _clean(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _gather(docs: DataFrame, tokenizer_file: str, end_id: int, context: int) -> DataFrame:
-    """Partial counts of words and of neighbouring ids, and windows drawn from whole texts."""
+    """Partial counts of words and of neighbouring ids, and the ids of all texts in stretches."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = subwords.encoder(tokenizer_file)
-        random = np.random.default_rng(TaskContext.get().partitionId())
         words, pairs, held = [], [], 0
         for batch in batches:
             for i, j in tb.row_ranges(batch.column(0)):
@@ -52,7 +55,7 @@ def _gather(docs: DataFrame, tokenizer_file: str, end_id: int, context: int) ->
                 last = np.cumsum(np.diff(at) + 2) - 1
                 inner = np.delete(np.arange(len(row) - 1), last[:-1])
                 pairs.append(row[inner] << 32 | row[inner + 1])
-                yield _windows(row, last, random, context)
+                yield _stretches(row, last, context)
                 held += len(data)
                 if held > 1 << 23:
                     yield from (_counts("word", words), _counts("pair", pairs))
@@ -74,19 +77,32 @@ def _counts(kind: str, found: list[np.ndarray]) -> pa.RecordBatch:
          pa.array(n), pa.nulls(len(n), pa.list_(pa.int32()))], ["kind", "a", "b", "n", "ids"])
 
 
-def _windows(row: np.ndarray, last: np.ndarray, random, context: int) -> pa.RecordBatch:
-    """Windows that score up to 32,768 ids of some 4 MB of text; -1 outside their text."""
-    at = random.choice(len(row), min(len(row), 32_768 // attention.BLOCK), replace=False)
-    text = np.searchsorted(last, at)
-    first = np.append(0, last[:-1] + 1)[text]
-    place = at[:, None] + np.arange(-context, attention.BLOCK + 1)
-    inside = (place >= first[:, None]) & (place <= last[text, None])
-    ids = np.where(inside, row[np.clip(place, 0, len(row) - 1)], -1).astype(np.int32)
-    none = pa.nulls(len(at), pa.int64())
-    return pa.RecordBatch.from_arrays([pa.array(["window"] * len(at)), none, none, none, _lists(ids)],
+def _stretches(row: np.ndarray, last: np.ndarray, context: int) -> pa.RecordBatch:
+    """All texts in stretches, each with up to ``context`` ids before it; ``a`` says how many."""
+    first = np.append(0, last[:-1] + 1)
+    parts = -(-(last - first) // STRETCH)
+    ahead = tb.runs(np.zeros(len(parts), np.int64), parts) * STRETCH
+    start, before = np.repeat(first, parts) + ahead, np.minimum(ahead, context)
+    sizes = np.minimum(start + STRETCH, np.repeat(last, parts)) + 1 - start + before
+    bounds = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(row[tb.runs(start - before, sizes)].astype(np.int32)))
+    none = pa.nulls(len(ids), pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array(["text"] * len(ids)), pa.array(before), none, none, ids],
                                       ["kind", "a", "b", "n", "ids"])
 
 
+def _windows(stretches: pa.RecordBatch, context: int) -> np.ndarray:
+    """Windows that score each id of the stretches once; -1 outside their text."""
+    ids, before = stretches.column("ids"), stretches.column("a").to_numpy()
+    row, sizes = ids.flatten().to_numpy(), ids.value_lengths().to_numpy().astype(np.int64)
+    stop = np.cumsum(sizes)
+    parts = -(-(sizes - before - 1) // attention.BLOCK)
+    at = np.repeat(stop - sizes + before, parts) + tb.runs(np.zeros(len(parts), np.int64), parts) * attention.BLOCK
+    place = at[:, None] + np.arange(-context, attention.BLOCK + 1)
+    inside = (place >= np.repeat(stop - sizes, parts)[:, None]) & (place < np.repeat(stop, parts)[:, None])
+    return np.where(inside, row.take(place, mode="clip"), np.int32(-1))
+
+
 def _lists(table: np.ndarray) -> pa.ListArray:
     """Each row of ``table`` as a list."""
     bounds = np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]
@@ -118,9 +134,8 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 50256,
     Texts count in lower case (A to Z), null ones as empty.  The baseline takes
     the chance of each word, and of the text's end, from its count in the training
     texts plus one.  The attention model reads subword ids (see ``attention``),
-    with frequencies from all training texts and weights from windows drawn from
-    every part of them, as many as the texts are long.  It looks at ``context`` ids
-    or more before each.
+    with frequencies and weights from all training texts: each of their ids is
+    learned from once.  It looks at ``context`` ids or more before each.
 
     Words and pairs of ids are looked up in broadcast tables of the most frequent;
     all others are joined, so there may be any number of them.
@@ -132,7 +147,8 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 50256,
     folder = scratch_dir(spark, "language-model")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                        F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    _gather(docs.where("not held_out"), tokenizer_file, end_id, context).write.parquet(f"{folder}/gathered")
+    _gather(docs.where("not held_out"), tokenizer_file, end_id, context).write.option(
+        "compression", "zstd").parquet(f"{folder}/gathered")
     gathered = spark.read.parquet(f"{folder}/gathered")
     count = lambda kind, *keys: gathered.where(F.col("kind") == kind).groupBy(*keys).agg(
         F.sum("n").alias("n"))
@@ -150,8 +166,8 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 50256,
     complete = rare.isEmpty()
     often = spark.sparkContext.broadcast(
         attention.Pairs(*(often.column(k).to_numpy() for k in "abn"), total_after))
-    _with_shares(gathered.where("kind = 'window'"), often,
-                 None if complete else rare, folder).write.parquet(f"{folder}/windows")
+    _with_shares(gathered.where("kind = 'text'"), often, None if complete else rare, folder,
+                 context).write.options(**_STORED).option("maxRecordsPerFile", 1 << 14).parquet(f"{folder}/windows")
     model = _fit(spark.read.parquet(f"{folder}/windows"), counts, context)
     table = tb.HashTable(len(head) + 1)
     keys = head.column("a").to_numpy().view(np.uint64)
@@ -223,35 +239,36 @@ def _steps(bounds: np.ndarray, **columns: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), items)
 
 
-def _with_shares(windows: DataFrame, often: Broadcast, rare: DataFrame | None,
-                 folder: str) -> DataFrame:
-    """Windows with the share of each scored id after the one before it, not counting itself.
+def _with_shares(stretches: DataFrame, often: Broadcast, rare: DataFrame | None,
+                 folder: str, context: int) -> DataFrame:
+    """All windows with the share of each scored id after the one before it, not counting itself.
 
     ``more`` has the places and shares of pairs that aren't in ``often``.
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            ids = _table(batch.column(0))[:, -attention.BLOCK - 1:]
+        for batch in (whole.slice(i, 256) for whole in batches for i in range(0, len(whole), 256)):
+            windows = _windows(batch, context)
+            ids = windows[:, -attention.BLOCK - 1:]
             first, then = np.maximum(ids[:, :-1], 0).ravel(), np.maximum(ids[:, 1:], 0).ravel()
             share, found = often.value.share(first, then, left_out=1)
             lacking = np.flatnonzero(~found & (ids[:, :-1] >= 0).ravel() & (ids[:, 1:] >= 0).ravel())
             bounds = np.searchsorted(lacking, np.arange(len(ids) + 1) * attention.BLOCK)
             a, b = first[lacking].astype(np.int64), then[lacking].astype(np.int64)
             yield pa.RecordBatch.from_arrays([
-                pa.array(row + np.arange(len(ids))), batch.column(0),
+                pa.array(row + np.arange(len(ids))), _lists(windows),
                 _lists(share.reshape(len(ids), -1)),
                 _steps(bounds, a=a, b=b, place=lacking % attention.BLOCK,
                        total=often.value.total[a])], ["row", "ids", "follows", "steps"])
             row += len(ids)
 
-    found = windows.select("ids").mapInArrow(
+    found = stretches.select("a", "ids").mapInArrow(
         task, "row long, ids array<int>, follows array<float>, "
               "steps array<struct<a: long, b: long, place: long, total: long>>")
     if rare is None:
         return found.select("ids", "follows", F.expr(f"cast(null as {_MORE})").alias("more"))
-    found.write.parquet(f"{folder}/looked-up")
-    found = windows.sparkSession.read.parquet(f"{folder}/looked-up")
+    found.write.options(**_STORED).parquet(f"{folder}/looked-up")
+    found = stretches.sparkSession.read.parquet(f"{folder}/looked-up")
     share = ((F.col("n") - 1) / F.greatest(F.col("total") - 1, F.lit(1))).cast("float")
     more = (found.select("row", F.explode("steps").alias("s")).select("row", "s.*")
             .join(rare.where("n > 1"), ["a", "b"]).groupBy("row")
@@ -271,9 +288,11 @@ def _shares(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _fit(windows: DataFrame, counts: np.ndarray, context: int) -> attention.Model:
-    """Learn from all windows: each task follows the gradient over its own, then means are taken."""
+    """Learn from each window once, a part of them at a time: each task follows the gradient
+    over its own, then means are taken."""
     model = attention.start(counts, context)
     cut = 1 << 16
+    drawn = F.floor(F.rand(ROUNDS) * ROUNDS)
     for number in range(ROUNDS):
         shared = windows.sparkSession.sparkContext.broadcast(model)
 
@@ -299,7 +318,7 @@ def _fit(windows: DataFrame, counts: np.ndarray, context: int) -> attention.Mode
             yield pa.RecordBatch.from_arrays([part, pa.array([total.tobytes()], pa.binary())],
                                              ["part", "body"])
 
-        sums = windows.mapInArrow(learn, "part int, body binary").groupBy("part").applyInArrow(
+        sums = windows.where(drawn == number).mapInArrow(learn, "part int, body binary").groupBy("part").applyInArrow(
             add, "part int, body binary").collect()
         if sums:
             model.merge(np.concatenate([np.frombuffer(r.body) for r in sorted(sums)]))
