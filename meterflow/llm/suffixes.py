@@ -1,10 +1,9 @@
 """Remove passages that occur earlier in the corpus, found by sorting suffixes in blocks.
 
 The suffixes of all texts are too many to sort at once.  They are dealt to
-buckets by what they begin with, and one bucket is sorted at a time.  Within a
-bucket, suffixes are compared by their first eight bytes only.  Longer ties are
-settled by the ranks of a difference cover sample: of any two positions, both
-reach the sample after the same few steps, where their order is known.
+buckets by what they begin with, and one bucket is sorted at a time, a few bytes
+of each suffix at once.  A suffix that is alone with its first bytes has its place
+and needn't be read further.  Of others, the bytes in which all agree are skipped.
 """
 
 from __future__ import annotations
@@ -19,8 +18,6 @@ from pyspark.sql import functions as F
 
 from meterflow.llm import textbytes as tb
 
-#: Every difference modulo 7 is one between two of these.
-PERIOD, COVER = 7, (0, 1, 3)
 #: Text bytes whose suffixes make up a bucket, on average.
 BUCKET_BYTES = 1 << 23
 #: Suffixes sorted together; a bucket has more only if they all begin alike.
@@ -31,56 +28,49 @@ _WHERE = (1 << 20) - 1
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 
 
-def repeated(text: np.ndarray, starts: np.ndarray, order: np.ndarray, width: int) -> np.ndarray:
-    """Whether the ``width`` (8 or more) bytes at each start also stand at one of lower ``order``."""
-    padded = np.append(text, np.zeros(2 * width + 16, np.uint8))
-    word = np.zeros(len(padded) - 8, np.uint64)  # eight bytes from every position on
-    for k in range(8):
-        word = (word << np.uint64(8)) | padded[k:k + len(word)]
-    rank = _cover_ranks(word, width)
-    lead = np.unique(word[starts], return_inverse=True)[1] << 32
-    member = np.full(PERIOD, -1)
-    member[list(COVER)] = np.arange(len(COVER))
-    own = [np.flatnonzero(starts % PERIOD == r) for r in range(PERIOD)]
-
-    def keys(which, step):
-        at = starts[which] + step
-        return lead[which] | rank[at // PERIOD * len(COVER) + member[at % PERIOD]]
-
-    # A suffix's place is the number of smaller ones, counted for each residue.
-    place = np.zeros(len(starts), np.int64)
-    for a in range(PERIOD):
-        for b in range(PERIOD):
-            step = next(k for k in range(PERIOD)
-                        if member[(a + k) % PERIOD] >= 0 and member[(b + k) % PERIOD] >= 0)
-            place[own[a]] += np.searchsorted(np.sort(keys(own[b], step)), keys(own[a], step))
-    sorted_ = np.argsort(place, kind="stable")
-    at = starts[sorted_]
-    same = np.ones(max(len(at) - 1, 0), bool)
-    for k in [*range(0, width - 8, 8), width - 8]:
-        there = word[at + k]
-        same &= there[1:] == there[:-1]
-    fresh = np.append(True, ~same)[:len(at)]
-    if not len(at):
-        return np.zeros(0, bool)
-    first = np.minimum.reduceat(order[sorted_], np.flatnonzero(fresh))
-    out = np.zeros(len(starts), bool)
-    out[sorted_] = order[sorted_] != first[np.cumsum(fresh) - 1]
-    return out
+def repeated(text: np.ndarray, starts: np.ndarray, order: np.ndarray, width: int,
+             group: np.ndarray | None = None) -> np.ndarray:
+    """Whether the ``width`` bytes at each start also stand at one of lower ``order``.
+
+    With ``group``, numbers from 0 on, only suffixes of one group are compared.
+    """
+    padded = np.append(text, np.zeros(width + 8, np.uint8))
+    word = np.ndarray(len(text) + width, ">u8", padded, strides=(1,)).astype(np.uint64)
 
+    def ahead(at, depth):
+        """Eight bytes from each depth on; those beyond ``width`` are 0."""
+        beyond = (8 * np.maximum(depth + 8 - width, 0)).astype(np.uint64)
+        return word[at + depth] >> beyond << beyond
 
-def _cover_ranks(word: np.ndarray, depth: int) -> np.ndarray:
-    """Ranks, by ``depth`` bytes or more, of the sampled positions in text order."""
-    whole = len(word) // PERIOD * PERIOD
-    sample = word[:whole].reshape(-1, PERIOD)[:, COVER].ravel()
-    rank = np.unique(sample, return_inverse=True)[1]
-    known, periods = 8, 1
-    while known < depth:
-        ahead = np.zeros_like(rank)
-        ahead[:-periods * len(COVER)] = rank[periods * len(COVER):]
-        rank = np.unique((rank << 32) | ahead, return_inverse=True)[1]
-        known, periods = known + periods * PERIOD, 2 * periods
-    return rank
+    out = np.zeros(len(starts), bool)
+    own, depth = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+    group = depth if group is None else group
+    while len(own):
+        # Groups are in order and agree up to their depth: sort each by as many bytes as fit a number.
+        more = min(7, (64 - int(group.max()).bit_length()) // 8)
+        lead = (group.astype(np.uint64) << np.uint64(8 * more)) | (
+            ahead(starts[own], depth) >> np.uint64(64 - 8 * more))
+        by = np.argsort(lead)
+        lead = lead[by]
+        fresh = np.append(True, lead[1:] != lead[:-1])
+        shared = ~(fresh & np.append(fresh[1:], True))  # a suffix alone in its group has its place
+        by, fresh = by[shared], fresh[shared]
+        if not len(by):
+            break
+        own, depth = own[by], np.minimum(depth[by] + more, width)
+        first, group = np.flatnonzero(fresh), np.cumsum(fresh) - 1
+        at, head = starts[own], starts[own[first]][group]
+        left = np.flatnonzero(depth < width)
+        while len(left):
+            left = left[ahead(at[left], depth[left]) == ahead(head[left], depth[left])]
+            depth[left] += 8
+            left = left[depth[left] < width]
+        equal = depth >= width  # these are the same as the first of their group
+        least = np.minimum.reduceat(np.where(equal, order[own], order.max()), first)[group]
+        out[own[equal]] = (order[own] > least)[equal]
+        depth = np.minimum.reduceat(depth, first)[group]
+        own, depth, group = own[~equal], depth[~equal], group[~equal]
+    return out
 
 
 @cache
@@ -246,7 +236,9 @@ def _sort_bucket(width: int):
             n = number[part[left]]
             run = np.repeat(part[left], n)
             at = start[run] + tb.runs(np.zeros(len(n), np.int64), n)
-            hit = repeated(laid, tb.runs(ends[left], n), _order(doc[run], twin[run], at), width)
+            alike = np.unique(key[part[left]], return_inverse=True)[1]
+            hit = repeated(laid, tb.runs(ends[left], n), _order(doc[run], twin[run], at), width,
+                           np.repeat(alike, n))
             run, at = run[hit], at[hit]
             new = np.append(True, (np.diff(run) != 0) | (np.diff(at) != 1))[:len(at)]
             last = np.append(new[1:], True)[:len(at)]

@@ -71,6 +71,34 @@ def test_sorted_suffixes_find_equal_beginnings():
         assert suffixes.repeated(text, starts, order, 40).tolist() == want
 
 
+def test_only_suffixes_of_a_group_are_compared():
+    draw = np.random.default_rng(3)
+    text = np.tile(draw.integers(97, 100, 90), 9).astype(np.uint8)
+    text[draw.integers(0, 810, 9)] = 65
+    starts, order, group = draw.permutation(780)[:500], draw.permutation(500), draw.integers(0, 3, 500)
+    own = [(g, text[s:s + 30].tobytes()) for s, g in zip(starts, group)]
+    first = {}
+    for begins, o in zip(own, order):
+        first[begins] = min(first.get(begins, 999), o)
+    want = [o > first[begins] for begins, o in zip(own, order)]
+    assert 0 < sum(want) < 500
+    assert suffixes.repeated(text, starts, order, 30, group).tolist() == want
+
+
+def test_near_copies_are_told_apart():
+    draw = np.random.default_rng(4)
+    text = np.tile(draw.integers(97, 123, 150), 80).astype(np.uint8)
+    changed = draw.random(len(text)) < 0.01
+    text[changed] = draw.integers(97, 123, changed.sum())
+    starts = np.arange(len(text) - 100)
+    seen, want = set(), []
+    for s in starts:
+        want.append(text[s:s + 100].tobytes() in seen)
+        seen.add(text[s:s + 100].tobytes())
+    assert 0 < sum(want) < len(starts)
+    assert suffixes.repeated(text, starts, starts, 100).tolist() == want
+
+
 def test_rows_equal_in_id_and_text_are_one_document(spark):
     text = "once upon a time " * 3 + "there was a pump that ran all night and never stopped until morning came"
     rows = [(None, text), (1, text), (1, text), (2, "short"), (2, text + "!")]
