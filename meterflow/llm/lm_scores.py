@@ -25,8 +25,6 @@ PAIRS = 2_000_000
 ROUNDS = 5
 #: The most ids of a text that are scored by one stored row.
 STRETCH = 16 * attention.BLOCK
-#: How windows are stored: neighbours share most of their ids, which zstd keeps once if they are plain.
-_STORED = {"compression": "zstd", "parquet.enable.dictionary#ids.list.element": "false"}
 _STEP = pa.list_(pa.struct({"a": pa.int64(), "b": pa.int64(), "gain": pa.float64()}))
 _MORE = "array<struct<place: bigint, share: float>>"
 _GATHERED = "kind string, a long, b long, n long, ids array<int>"
@@ -91,22 +89,36 @@ def _stretches(row: np.ndarray, last: np.ndarray, context: int) -> pa.RecordBatc
                                       ["kind", "a", "b", "n", "ids"])
 
 
-def _windows(stretches: pa.RecordBatch, context: int) -> np.ndarray:
-    """Windows that score each id of the stretches once; -1 outside their text."""
+def _padded(stretches: pa.RecordBatch, context: int) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches' ids end to end and how many each has, with -1 outside their text.
+
+    Each has ``context`` ids before those scored, whose number is filled up to whole blocks.
+    """
     ids, before = stretches.column("ids"), stretches.column("a").to_numpy()
     row, sizes = ids.flatten().to_numpy(), ids.value_lengths().to_numpy().astype(np.int64)
     stop = np.cumsum(sizes)
-    parts = -(-(sizes - before - 1) // attention.BLOCK)
-    at = np.repeat(stop - sizes + before, parts) + tb.runs(np.zeros(len(parts), np.int64), parts) * attention.BLOCK
-    place = at[:, None] + np.arange(-context, attention.BLOCK + 1)
-    inside = (place >= np.repeat(stop - sizes, parts)[:, None]) & (place < np.repeat(stop, parts)[:, None])
-    return np.where(inside, row.take(place, mode="clip"), np.int32(-1))
+    lengths = context + -(-(sizes - before - 1) // attention.BLOCK) * attention.BLOCK + 1
+    place = tb.runs(stop - sizes + before - context, lengths)
+    inside = (place >= np.repeat(stop - sizes, lengths)) & (place < np.repeat(stop, lengths))
+    return np.where(inside, row.take(place, mode="clip"), np.int32(-1)), lengths
+
+
+def _windows(stretches: DataFrame, context: int) -> DataFrame:
+    """Windows that score each id of the stretches once.
+
+    They repeat most of their neighbours' ids, so they are cut when they are read, not stored.
+    """
+    block = attention.BLOCK
+    return (stretches.withColumn("at", F.explode(F.expr(f"sequence(0, size(follows) - 1, {block})")))
+            .select(F.slice("ids", F.col("at") + 1, context + block + 1).alias("ids"),
+                    F.slice("follows", F.col("at") + 1, block).alias("follows"),
+                    F.expr(f"transform(filter(more, m -> m.place >= at and m.place < at + {block}), "
+                           "m -> struct(m.place - at as place, m.share as share))").alias("more")))
 
 
-def _lists(table: np.ndarray) -> pa.ListArray:
-    """Each row of ``table`` as a list."""
-    bounds = np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]
-    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(table.ravel()))
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """Lists of those lengths, one after another."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)), pa.array(values))
 
 
 def _table(lists: pa.ListArray) -> np.ndarray:
@@ -167,8 +179,8 @@ def score_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 50256,
     often = spark.sparkContext.broadcast(
         attention.Pairs(*(often.column(k).to_numpy() for k in "abn"), total_after))
     _with_shares(gathered.where("kind = 'text'"), often, None if complete else rare, folder,
-                 context).write.options(**_STORED).option("maxRecordsPerFile", 1 << 14).parquet(f"{folder}/windows")
-    model = _fit(spark.read.parquet(f"{folder}/windows"), counts, context)
+                 context).write.option("compression", "zstd").parquet(f"{folder}/stretches")
+    model = _fit(_windows(spark.read.parquet(f"{folder}/stretches"), context), counts, context)
     table = tb.HashTable(len(head) + 1)
     keys = head.column("a").to_numpy().view(np.uint64)
     n = np.zeros(len(table.keys), np.float32)
@@ -241,33 +253,34 @@ def _steps(bounds: np.ndarray, **columns: np.ndarray) -> pa.ListArray:
 
 def _with_shares(stretches: DataFrame, often: Broadcast, rare: DataFrame | None,
                  folder: str, context: int) -> DataFrame:
-    """All windows with the share of each scored id after the one before it, not counting itself.
+    """All stretches with the share of each scored id after the one before it, not counting itself.
 
     ``more`` has the places and shares of pairs that aren't in ``often``.
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in (whole.slice(i, 256) for whole in batches for i in range(0, len(whole), 256)):
-            windows = _windows(batch, context)
-            ids = windows[:, -attention.BLOCK - 1:]
-            first, then = np.maximum(ids[:, :-1], 0).ravel(), np.maximum(ids[:, 1:], 0).ravel()
+            ids, lengths = _padded(batch, context)
+            scored = lengths - context - 1
+            at = tb.runs(np.cumsum(lengths) - scored - 1, scored)
+            first, then = np.maximum(ids[at], 0), np.maximum(ids[at + 1], 0)
             share, found = often.value.share(first, then, left_out=1)
-            lacking = np.flatnonzero(~found & (ids[:, :-1] >= 0).ravel() & (ids[:, 1:] >= 0).ravel())
-            bounds = np.searchsorted(lacking, np.arange(len(ids) + 1) * attention.BLOCK)
+            lacking = np.flatnonzero(~found & (ids[at] >= 0) & (ids[at + 1] >= 0))
+            bounds = np.searchsorted(lacking, np.append(0, np.cumsum(scored)))
             a, b = first[lacking].astype(np.int64), then[lacking].astype(np.int64)
+            place = tb.runs(np.zeros(len(scored), np.int64), scored)[lacking]
             yield pa.RecordBatch.from_arrays([
-                pa.array(row + np.arange(len(ids))), _lists(windows),
-                _lists(share.reshape(len(ids), -1)),
-                _steps(bounds, a=a, b=b, place=lacking % attention.BLOCK,
-                       total=often.value.total[a])], ["row", "ids", "follows", "steps"])
-            row += len(ids)
+                pa.array(row + np.arange(len(batch))), _lists(ids, lengths), _lists(share, scored),
+                _steps(bounds, a=a, b=b, place=place, total=often.value.total[a])],
+                ["row", "ids", "follows", "steps"])
+            row += len(batch)
 
     found = stretches.select("a", "ids").mapInArrow(
         task, "row long, ids array<int>, follows array<float>, "
               "steps array<struct<a: long, b: long, place: long, total: long>>")
     if rare is None:
         return found.select("ids", "follows", F.expr(f"cast(null as {_MORE})").alias("more"))
-    found.write.options(**_STORED).parquet(f"{folder}/looked-up")
+    found.write.option("compression", "zstd").parquet(f"{folder}/looked-up")
     found = stretches.sparkSession.read.parquet(f"{folder}/looked-up")
     share = ((F.col("n") - 1) / F.greatest(F.col("total") - 1, F.lit(1))).cast("float")
     more = (found.select("row", F.explode("steps").alias("s")).select("row", "s.*")
